@@ -1,6 +1,6 @@
 """Column expressions: keyed randomness and unrolled vector arithmetic."""
 
-from orbitrec.functions.randomness import keep_mask, standard_normal, u01, uniform_index
+from orbitrec.functions.randomness import hash_u01, keep_mask, standard_normal, u01, uniform_index
 from orbitrec.functions.vectors import (
     add,
     clip_to_ball,
@@ -18,6 +18,7 @@ __all__ = [
     "clip_to_ball",
     "diff",
     "is_valid_vector",
+    "hash_u01",
     "keep_mask",
     "multiply",
     "scale",

@@ -5,6 +5,11 @@ every expression is unrolled coordinate by coordinate into plain arithmetic.
 Unrolled expressions stay inside whole-stage code generation, unlike
 ``aggregate``/``zip_with`` lambdas, which are interpreted per element.
 
+Each expression is generated as SQL text and parsed once (``F.expr``), so a
+rank-``d`` expression costs one call into the JVM rather than ``O(d)``; this
+keeps plan construction cheap inside iterative jobs. Arguments are SQL
+expressions, usually plain column names.
+
 Sums run left to right over coordinates 0..rank-1 and squares are plain
 products, so the same distance computed here, in SQL or in NumPy (with the
 same left fold) is bit-for-bit identical and ties stay ties.
@@ -12,97 +17,106 @@ same left fold) is bit-for-bit identical and ties stay ties.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _ref(name: str) -> str:
+    """A column name as SQL, quoted unless it is already an expression."""
+    if name.isidentifier():
+        return f"`{name}`"
+    return f"({name})"
+
+
+def _num(x) -> str:
+    if isinstance(x, str):
+        return f"({x})"
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def sql_item(v: str, k: int) -> str:
+    return f"{_ref(v)}[{k}]"
+
+
+def sql_sq_dist(a: str, b: str, rank: int) -> str:
+    terms = [f"(({sql_item(a, k)} - {sql_item(b, k)}) * ({sql_item(a, k)} - {sql_item(b, k)}))" for k in range(rank)]
+    return "(" + " + ".join(terms) + ")"
+
+
+def sql_sq_norm(v: str, rank: int) -> str:
+    terms = [f"({sql_item(v, k)} * {sql_item(v, k)})" for k in range(rank)]
+    return "(" + " + ".join(terms) + ")"
 
 
-def _fold_sum(terms: list[Column]) -> Column:
-    return reduce(lambda acc, t: acc + t, terms)
+def sql_array(elements: list[str]) -> str:
+    return "array(" + ", ".join(elements) + ")"
 
 
-def is_valid_vector(c, rank: int) -> Column:
+def is_valid_vector(c: str, rank: int) -> Column:
     """Non-null, exactly ``rank`` elements, every element non-null and finite."""
-    v = _col(c)
-    finite = F.forall(
-        v,
-        lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))),
+    v = _ref(c)
+    return F.expr(
+        f"coalesce({v} IS NOT NULL AND size({v}) = {rank} AND "
+        f"forall({v}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('inf')), false)"
     )
-    return F.coalesce(v.isNotNull() & (F.size(v) == rank) & finite, F.lit(False))
 
 
-def sq_dist(a, b, rank: int) -> Column:
+def sq_dist(a: str, b: str, rank: int) -> Column:
     """Squared Euclidean distance, summed coordinate by coordinate."""
-    va, vb = _col(a), _col(b)
-    terms = []
-    for k in range(rank):
-        d = va.getItem(k) - vb.getItem(k)
-        terms.append(d * d)
-    return _fold_sum(terms)
+    return F.expr(sql_sq_dist(a, b, rank))
 
 
-def sq_norm(c, rank: int) -> Column:
+def sq_norm(c: str, rank: int) -> Column:
     """Squared Euclidean norm."""
-    v = _col(c)
-    return _fold_sum([v.getItem(k) * v.getItem(k) for k in range(rank)])
+    return F.expr(sql_sq_norm(c, rank))
 
 
-def scale(c, factor, rank: int) -> Column:
-    """``factor * v`` element-wise; ``factor`` is a scalar column or number."""
-    v = _col(c)
-    f = factor if isinstance(factor, Column) else F.lit(float(factor))
-    return F.array(*[v.getItem(k) * f for k in range(rank)])
+def scale(c: str, factor, rank: int) -> Column:
+    """``factor * v`` element-wise; ``factor`` is a number or SQL expression."""
+    f = _num(factor)
+    return F.expr(sql_array([f"({sql_item(c, k)} * {f})" for k in range(rank)]))
 
 
-def add(a, b, rank: int, wa=1.0, wb=1.0) -> Column:
+def add(a: str, b: str, rank: int, wa=1.0, wb=1.0) -> Column:
     """``wa * a + wb * b`` element-wise."""
-    va, vb = _col(a), _col(b)
-    ca = wa if isinstance(wa, Column) else F.lit(float(wa))
-    cb = wb if isinstance(wb, Column) else F.lit(float(wb))
-    return F.array(*[va.getItem(k) * ca + vb.getItem(k) * cb for k in range(rank)])
+    ca, cb = _num(wa), _num(wb)
+    return F.expr(sql_array([f"({sql_item(a, k)} * {ca} + {sql_item(b, k)} * {cb})" for k in range(rank)]))
 
 
-def diff(a, b, rank: int) -> Column:
+def diff(a: str, b: str, rank: int) -> Column:
     """``a - b`` element-wise."""
-    va, vb = _col(a), _col(b)
-    return F.array(*[va.getItem(k) - vb.getItem(k) for k in range(rank)])
+    return F.expr(sql_array([f"({sql_item(a, k)} - {sql_item(b, k)})" for k in range(rank)]))
 
 
-def multiply(a, b, rank: int) -> Column:
+def multiply(a: str, b: str, rank: int) -> Column:
     """Element-wise product, used to apply a 0/1 dropout mask."""
-    va, vb = _col(a), _col(b)
-    return F.array(*[va.getItem(k) * vb.getItem(k) for k in range(rank)])
+    return F.expr(sql_array([f"({sql_item(a, k)} * {sql_item(b, k)})" for k in range(rank)]))
 
 
 def zeros(rank: int) -> Column:
-    return F.array(*[F.lit(0.0) for _ in range(rank)])
+    return F.expr(sql_array(["CAST(0.0 AS DOUBLE)"] * rank))
 
 
-def clip_to_ball(c, sq_norm_col, max_sq_norm: float, rank: int) -> Column:
+def clip_to_ball(c: str, sq_norm_col: str, max_sq_norm: float, rank: int) -> Column:
     """Project ``v`` into the ball of squared radius ``max_sq_norm``.
 
     ``v`` is returned unchanged when its squared norm is within the bound,
-    else ``v * sqrt(l) / |v|``. ``sq_norm_col`` must already hold the squared
-    norm of ``v`` (project it once rather than recomputing it per element).
+    else ``v * (sqrt(l) / |v|)``. ``sq_norm_col`` must already hold the
+    squared norm of ``v`` (project it once rather than recomputing it per
+    element).
     """
-    v = _col(c)
-    s = _col(sq_norm_col)
-    factor = F.lit(float(max_sq_norm) ** 0.5) / F.sqrt(s)
-    return F.when(s <= F.lit(float(max_sq_norm)), v).otherwise(scale(v, factor, rank))
+    s = _ref(sq_norm_col)
+    bound = _num(max_sq_norm)
+    factor = f"(sqrt({bound}) / sqrt({s}))"
+    scaled = sql_array([f"({sql_item(c, k)} * {factor})" for k in range(rank)])
+    return F.expr(f"CASE WHEN {s} <= {bound} THEN {_ref(c)} ELSE {scaled} END")
 
 
-def element_sums(c, rank: int) -> list[Column]:
-    """Aggregate expressions summing each coordinate over a group."""
-    v = _col(c)
-    return [F.sum(v.getItem(k)) for k in range(rank)]
+def element_sums(c: str, rank: int) -> Column:
+    """Aggregate: the element-wise sum of a group's vectors, as one array."""
+    return F.expr(sql_array([f"sum({sql_item(c, k)})" for k in range(rank)]))
 
 
-def element_means(c, rank: int) -> list[Column]:
-    """Aggregate expressions averaging each coordinate over a group."""
-    v = _col(c)
-    return [F.avg(v.getItem(k)) for k in range(rank)]
+def element_means(c: str, rank: int) -> Column:
+    """Aggregate: the element-wise mean of a group's vectors, as one array."""
+    return F.expr(sql_array([f"avg({sql_item(c, k)})" for k in range(rank)]))

@@ -81,10 +81,21 @@ def train_pair_losses(
     item both have a vector are training rows. Output ``(user_id, item_id,
     n_rows, rank, max_gap, loss)``.
     """
-    rows = interactions.join(_user_vectors(users).select("user_id"), "user_id", "left_semi").join(
+    pairs = interactions.groupBy("user_id", "item_id").agg(F.count("*").alias("n_rows"))
+    return pair_losses(pairs, users, items, rank, max_broadcast_bytes)
+
+
+def pair_losses(
+    pairs: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    rank: int,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """``train_pair_losses`` from pair counts ``(user_id, item_id, n_rows)``."""
+    pairs = pairs.join(_user_vectors(users).select("user_id"), "user_id", "left_semi").join(
         _item_vectors(items).select("item_id"), "item_id", "left_semi"
     )
-    pairs = rows.groupBy("user_id", "item_id").agg(F.count("*").alias("n_rows"))
     with_d = pair_distances(pairs, users, items, rank).withColumnRenamed("sq_dist", "d")
     exclude = pairs.groupBy("user_id").agg(F.collect_list("item_id").alias("exclude"))
     queries = _probe_queries(with_d.select("user_id", "item_id", "d"), exclude, users)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitrec.functions import vectors as V
-from orbitrec.functions.randomness import keep_mask, standard_normal
+from orbitrec.functions.randomness import sql_keep_mask, sql_standard_normal
 
 ISSUES = ("null_features", "wrong_length", "non_finite", "bad_accumulator")
 
@@ -67,10 +67,12 @@ def init_factors(
     """
     distinct = ids.select(F.col("id").cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
     coords = [
-        F.lit(float(mean)) + F.lit(float(std)) * standard_normal(int(seed), side, F.col("id"), F.lit(k))
+        f"({float(mean)!r}D + {float(std)!r}D * {sql_standard_normal(int(seed), side, 'id', str(k))})"
         for k in range(rank)
     ]
-    return distinct.select("id", F.array(*coords).alias("features"), F.lit(0.0).alias("grad_sq_sum"))
+    return distinct.select(
+        "id", F.expr(V.sql_array(coords)).alias("features"), F.lit(0.0).alias("grad_sq_sum")
+    )
 
 
 def combine_factors(
@@ -90,7 +92,7 @@ def normalize_factors(factors: DataFrame, rank: int) -> DataFrame:
         "norm", F.sqrt("sq_norm")
     )
     unit = F.when(F.col("norm") == 0, V.zeros(rank)).otherwise(
-        F.array(*[F.col("features").getItem(k) / F.col("norm") for k in range(rank)])
+        F.expr(V.sql_array([f"(features[{k}] / norm)" for k in range(rank)]))
     )
     return with_norm.withColumn("unit_features", unit)
 
@@ -100,7 +102,7 @@ def clip_factors(factors: DataFrame, rank: int, max_sq_norm: float = 1.0) -> Dat
 
     Adds ``was_clipped``. Vectors inside the ball are returned exactly.
     """
-    with_sq = factors.withColumn("_sq", V.sq_norm("features", rank))
+    with_sq = factors.select("*", V.sq_norm("features", rank).alias("_sq"))
     return with_sq.select(
         *[c for c in factors.columns if c != "features"],
         V.clip_to_ball("features", "_sq", max_sq_norm, rank).alias("features"),
@@ -116,7 +118,7 @@ def factor_centroids(factors: DataFrame, by: str, rank: int) -> DataFrame:
     """
     return factors.groupBy(by).agg(
         F.count("*").alias("n"),
-        F.array(*V.element_means("features", rank)).alias("centroid"),
+        V.element_means("features", rank).alias("centroid"),
     )
 
 
@@ -128,11 +130,8 @@ def dropout_factors(factors: DataFrame, p: float, seed: int, rank: int, tag: str
     """
     if p <= 0:
         return factors
-    masked = [
-        F.col("features").getItem(k) * keep_mask(p, int(seed), tag, F.col("id"), F.lit(k))
-        for k in range(rank)
-    ]
-    return factors.withColumn("features", F.array(*masked))
+    masked = [f"(features[{k}] * {sql_keep_mask(p, int(seed), tag, 'id', str(k))})" for k in range(rank)]
+    return factors.withColumn("features", F.expr(V.sql_array(masked)))
 
 
 def factor_drift(latest: DataFrame, earlier: DataFrame, rank: int) -> DataFrame:

@@ -8,20 +8,28 @@ back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job output, from the session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and job output, from the session.
+
+    A cluster session must name it in ``spark.checkpoint.dir``. A local
+    session without one (a single machine, where every task sees the same
+    disk) gets a fresh temporary folder, set once on the session.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orbitrec-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -30,11 +38,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/orbitrec/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
 
     The result survives executor loss, and its plan no longer carries the
-    lineage that produced it, so iterative jobs do not grow their plans.
+    lineage that produced it, so iterative jobs do not grow their plans. One
+    write job computes the data once (an RDD checkpoint would compute it a
+    second time to save it). Each call takes a new folder, so a table is never
+    written over a path that its own lineage still reads.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
