@@ -20,13 +20,19 @@ they equal the JVM-side ``sq_dist`` expression bit for bit and ties are exact.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The kernels below run in Python workers; ship this module's code with them
+# so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Upper bound on distances held in memory at once by one task (users x items).
 _BLOCK_ELEMENTS = 2_000_000

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitrec.operators import training as T
+from orbitrec.plans import sql_terms as Q
 from orbitrec.plans.inputs import APP_SIDE, RANK, draws, model_settings, to_app_columns, valid_apps, valid_users
 from orbitrec.session import cut_lineage
 
@@ -206,3 +207,132 @@ def step_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
             "mean_weight",
         )
     )
+
+
+# Reference SQL over the input tables: what each job above returns.
+def _sql_arr(terms: list[str]) -> str:
+    return "[" + ", ".join(terms) + "]"
+
+
+def _sql_slots(step_filter: str) -> str:
+    return (
+        f"(SELECT step, sample_id, user_id, app_id, unnest(range(len(neg_app_ids))) AS slot, "
+        f"unnest(neg_app_ids) AS neg_app_id, len(neg_app_ids) AS n_slots FROM triplet_draws {step_filter})"
+    )
+
+
+def _sql_used(step_filter: str) -> str:
+    s = _sql_slots(step_filter)
+    return (
+        f"(SELECT * FROM {s} WHERE user_id IN (SELECT user_id FROM {Q.valid_users(RANK)}) "
+        f"AND app_id IN (SELECT app_id FROM {Q.valid_apps(RANK)}) "
+        f"AND sample_id NOT IN (SELECT sample_id FROM {s} WHERE neg_app_id NOT IN (SELECT app_id FROM {Q.valid_apps(RANK)})))"
+    )
+
+
+def _sql_scored(step_filter: str) -> str:
+    return f"""(SELECT c.step, c.sample_id, CAST(c.slot AS INTEGER) AS slot, c.user_id, c.app_id, c.neg_app_id, c.n_slots,
+        w.features AS w, hp.features AS hp, hn.features AS hn,
+        {Q.sq_dist('w.features', 'hp.features', RANK)} AS sq_pos, {Q.sq_dist('w.features', 'hn.features', RANK)} AS sq_neg,
+        (SELECT margin FROM model_settings) + {Q.sq_dist('w.features', 'hp.features', RANK)}
+          - {Q.sq_dist('w.features', 'hn.features', RANK)} AS violation
+      FROM {_sql_used(step_filter)} c JOIN {Q.valid_users(RANK)} w ON w.user_id = c.user_id
+      JOIN {Q.valid_apps(RANK)} hp ON hp.app_id = c.app_id JOIN {Q.valid_apps(RANK)} hn ON hn.app_id = c.neg_app_id)"""
+
+
+def _sql_hardest(step_filter: str) -> str:
+    return f"""(SELECT * FROM (
+      SELECT *, count(*) OVER (PARTITION BY sample_id) AS n_impostors,
+             row_number() OVER (PARTITION BY sample_id ORDER BY violation DESC, slot) AS _pick
+      FROM {_sql_scored(step_filter)} WHERE neg_app_id != app_id AND violation >= 0) WHERE _pick = 1)"""
+
+
+def _sql_weighted(step_filter: str) -> str:
+    return f"""(SELECT *, est_rank_ AS est_rank, log2(est_rank_ + 2) AS weight FROM (
+      SELECT *, (SELECT count(*) FROM {Q.valid_apps(RANK)}) * n_impostors // n_slots + 1 AS est_rank_
+      FROM {_sql_hardest(step_filter)}))"""
+
+
+_STEP0 = "WHERE step = 0"
+_W = _sql_weighted(_STEP0)
+_USER_TERMS = (
+    f"(SELECT user_id AS id, {_sql_arr([f'(2.0 * weight * (({Q.item('w', k)} - {Q.item('hp', k)}) - ({Q.item('w', k)} - {Q.item('hn', k)})))' for k in range(RANK)])}"
+    f" AS g FROM {_W})"
+)
+_APP_TERMS = (
+    f"(SELECT app_id AS id, {_sql_arr([f'(-(2.0 * weight) * ({Q.item('w', k)} - {Q.item('hp', k)}))' for k in range(RANK)])} AS g FROM {_W} "
+    f"UNION ALL SELECT neg_app_id AS id, {_sql_arr([f'(2.0 * weight * ({Q.item('w', k)} - {Q.item('hn', k)}))' for k in range(RANK)])} AS g FROM {_W})"
+)
+
+
+def _sql_summed(terms: str) -> str:
+    return f"(SELECT id, {_sql_arr([f'sum({Q.item('g', k)})' for k in range(RANK)])} AS grad, count(*) AS n FROM {terms} GROUP BY id)"
+
+
+_UG = _sql_summed(_USER_TERMS)
+_AG = _sql_summed(_APP_TERMS)
+_SU = f"(SELECT user_id AS id, features, grad_sq_sum FROM {Q.valid_users(RANK)})"
+_SA = f"(SELECT app_id AS id, features, grad_sq_sum FROM {Q.valid_apps(RANK)})"
+
+
+def _sql_updated(state: str, grads: str) -> str:
+    g2 = Q.sq_norm("g.grad", RANK)
+    moved = _sql_arr([f"({Q.item('s.features', k)} - (SELECT learning_rate FROM model_settings) * {Q.item('g.grad', k)} / sqrt(s.grad_sq_sum + {g2}))" for k in range(RANK)])
+    return f"""(SELECT id, CASE WHEN sq <= (SELECT max_sq_norm FROM model_settings) THEN v
+                 ELSE {_sql_arr([f"({Q.item('v', k)} * (sqrt((SELECT max_sq_norm FROM model_settings)) / sqrt(sq)))" for k in range(RANK)])} END AS features,
+                 grad_sq_sum FROM (
+      SELECT id, v, grad_sq_sum, {Q.sq_norm('v', RANK)} AS sq FROM (
+        SELECT s.id, s.grad_sq_sum + {g2} AS grad_sq_sum,
+               CASE WHEN s.grad_sq_sum + {g2} = 0 THEN s.features ELSE {moved} END AS v
+        FROM {state} s JOIN {grads} g ON g.id = s.id)))"""
+
+
+def _sql_clipped(state: str) -> str:
+    return f"""(SELECT id, CASE WHEN sq <= (SELECT max_sq_norm FROM model_settings) THEN features
+                 ELSE {_sql_arr([f"({Q.item('features', k)} * (sqrt((SELECT max_sq_norm FROM model_settings)) / sqrt(sq)))" for k in range(RANK)])} END AS features,
+                 grad_sq_sum FROM (SELECT id, features, grad_sq_sum, {Q.sq_norm('features', RANK)} AS sq FROM {state}))"""
+
+
+SCORE_TRIPLETS_SQL = (
+    f"SELECT sample_id, slot, user_id, app_id, neg_app_id, sq_pos, sq_neg, violation FROM {_sql_scored(_STEP0)}"
+)
+
+HARDEST_NEGATIVES_SQL = (
+    f"SELECT sample_id, user_id, app_id, slot, neg_app_id, violation, n_impostors FROM {_sql_hardest(_STEP0)}"
+)
+
+RANK_WEIGHTS_SQL = f"SELECT sample_id, user_id, app_id, neg_app_id, n_impostors, est_rank, weight FROM {_W}"
+
+USER_GRADIENTS_SQL = f"SELECT id AS user_id, grad, n AS n_samples FROM {_UG}"
+
+APP_GRADIENTS_SQL = f"SELECT id AS app_id, grad, n AS n_terms FROM {_AG}"
+
+ACCUMULATE_GRADIENTS_SQL = f"""
+SELECT 'user' AS side, s.id, s.grad_sq_sum + coalesce({Q.sq_norm('g.grad', RANK)}, 0) AS grad_sq_sum
+FROM {_SU} s LEFT JOIN {_UG} g ON g.id = s.id
+UNION ALL
+SELECT 'app' AS side, s.id, s.grad_sq_sum + coalesce({Q.sq_norm('g.grad', RANK)}, 0) FROM {_SA} s LEFT JOIN {_AG} g ON g.id = s.id
+"""
+
+APPLY_ADAGRAD_SQL = f"""
+SELECT 'user' AS side, id, features, grad_sq_sum FROM {_sql_updated(_SU, _UG)}
+UNION ALL SELECT 'app' AS side, id, features, grad_sq_sum FROM {_sql_updated(_SA, _AG)}
+"""
+
+TRAIN_STEP_FROM_DRAWS_SQL = f"""
+SELECT 'user' AS side, id, features, grad_sq_sum FROM {_sql_updated(_SU, _UG)}
+UNION ALL SELECT 'user', id, features, grad_sq_sum FROM {_sql_clipped(f"(SELECT * FROM {_SU} WHERE id NOT IN (SELECT id FROM {_UG}))")}
+UNION ALL SELECT 'app', id, features, grad_sq_sum FROM {_sql_updated(_SA, _AG)}
+UNION ALL SELECT 'app', id, features, grad_sq_sum FROM {_SA} WHERE id NOT IN (SELECT id FROM {_AG})
+"""
+
+STEP_DIAGNOSTICS_SQL = f"""
+WITH u AS {_sql_used('')}, w AS {_sql_weighted('')}
+SELECT d.step, d.n_samples, coalesce(x.n_used, 0) AS n_used, coalesce(x.n_self, 0) AS n_self_negatives,
+       coalesce(y.n_w, 0) AS n_with_impostor, y.mean_est_rank, y.mean_weight
+FROM (SELECT step, count(*) AS n_samples FROM triplet_draws GROUP BY step) d
+LEFT JOIN (SELECT step, count(DISTINCT sample_id) AS n_used, count(*) FILTER (WHERE neg_app_id = app_id) AS n_self
+           FROM u GROUP BY step) x ON x.step = d.step
+LEFT JOIN (SELECT step, count(*) AS n_w, avg(est_rank) AS mean_est_rank, avg(weight) AS mean_weight
+           FROM w GROUP BY step) y ON y.step = d.step
+"""

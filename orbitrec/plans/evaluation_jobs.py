@@ -13,6 +13,7 @@ from orbitrec.functions.randomness import uniform_index
 from orbitrec.functions.vectors import sq_dist
 from orbitrec.operators import evaluate as E
 from orbitrec.operators.indexing import dense_index
+from orbitrec.plans import sql_terms as Q
 from orbitrec.plans.inputs import RANK, to_app_columns, usage, valid_apps, valid_users
 from orbitrec.sources.tables import read_table
 
@@ -133,3 +134,51 @@ def estimated_ranks(
     )
     est = F.expr(f"(CAST({int(n_items)} AS BIGINT) * n_impostors) div {int(num_draws)} + 1")
     return to_app_columns(counted.select("user_id", "item_id", "n_impostors", est.alias("est_rank")))
+
+
+# Reference SQL over the input tables: what each job above returns.
+_VU = Q.valid_users(RANK)
+_VA = Q.valid_apps(RANK)
+_RANKS = Q.holdout_ranks("holdout_sets", _VU, _VA, "app_id", RANK)
+_USAGE_PAIRS = f"(SELECT user_id, app_id, count(*) AS n_rows FROM {Q.usage_rows()} GROUP BY user_id, app_id)"
+_LOSSES = Q.pair_losses(_USAGE_PAIRS, _VU, _VA, "app_id", RANK)
+
+TRAIN_PAIR_LOSSES_SQL = f"SELECT * FROM {_LOSSES}"
+
+TRAIN_LOSS_SQL = f"SELECT * FROM {Q.train_loss(_LOSSES)}"
+
+HOLDOUT_RANKS_SQL = f"SELECT * FROM {_RANKS}"
+
+HOLDOUT_SCORES_SQL = f"SELECT * FROM {Q.holdout_scores(_RANKS)}"
+
+MODEL_EVALUATE_SQL = f"SELECT * FROM {Q.holdout_summary(Q.holdout_scores(_RANKS))}"
+
+RECOMMEND_TOP_K_SQL = f"""
+SELECT user_id, position, app_id, sq_dist FROM (
+  SELECT u.user_id, a.app_id, {Q.sq_dist('u.features', 'a.features', RANK)} AS sq_dist,
+         CAST(row_number() OVER (PARTITION BY u.user_id
+              ORDER BY {Q.sq_dist('u.features', 'a.features', RANK)}, a.app_id) AS INTEGER) AS position
+  FROM {_VU} u CROSS JOIN {_VA} a
+  WHERE NOT EXISTS (SELECT 1 FROM {Q.usage_rows()} r WHERE r.user_id = u.user_id AND r.app_id = a.app_id))
+WHERE position <= 10
+"""
+
+HOLDOUT_VALIDATION_SQL = f"""
+WITH h AS (SELECT * FROM holdout_sets),
+w AS (
+  SELECT h.user_id,
+         CASE WHEN len(h.test_items) = 0 THEN 1 ELSE 0 END AS empty_test,
+         len(list_filter(h.test_items, lambda x: list_contains(h.train_items, x))) AS test_in_train,
+         coalesce(c.n_cold, 0) AS cold_test_item,
+         len(h.test_items) - len(list_distinct(h.test_items)) AS repeated_test_item,
+         CASE WHEN h.user_id IN (SELECT user_id FROM {_VU}) THEN 0 ELSE 1 END AS no_user_vector
+  FROM h LEFT JOIN (SELECT user_id, count(*) FILTER (WHERE app_id NOT IN (SELECT app_id FROM {_VA})) AS n_cold
+                    FROM (SELECT user_id, unnest(test_items) AS app_id FROM h) GROUP BY user_id) c
+  ON c.user_id = h.user_id)
+SELECT user_id, issue, n FROM (
+  SELECT user_id, 'empty_test' AS issue, empty_test AS n FROM w UNION ALL
+  SELECT user_id, 'test_in_train', test_in_train FROM w UNION ALL
+  SELECT user_id, 'cold_test_item', cold_test_item FROM w UNION ALL
+  SELECT user_id, 'repeated_test_item', repeated_test_item FROM w UNION ALL
+  SELECT user_id, 'no_user_vector', no_user_vector FROM w) WHERE n > 0
+"""

@@ -45,3 +45,24 @@ def usage_text_ingest(spark: SparkSession, tables: str, output: str | None = Non
     """Parse the raw usage lines, quarantine malformed ones, write the interactions."""
     out = output or new_run_folder(spark, "ingest")
     return ingest_lines(spark, read_table(spark, tables, "usage_lines"), out, strict)
+
+
+# Reference SQL over the input tables: what each job above returns.
+def _well_formed(field: str) -> str:
+    return f"(coalesce(regexp_full_match({field}, '[+-]?[0-9]+'), false) AND TRY_CAST({field} AS BIGINT) IS NOT NULL)"
+
+
+_CHECKED = f"""(SELECT file_name, line_no, line, f,
+      CASE WHEN line = '' THEN 'empty' WHEN len(f) < 3 THEN 'too_few_fields'
+           WHEN NOT {_well_formed('f[2]')} THEN 'bad_user' WHEN NOT {_well_formed('f[3]')} THEN 'bad_app' END AS reason
+    FROM (SELECT file_name, line_no, line, string_split(line, '|') AS f FROM usage_lines))"""
+
+USAGE_TEXT_VALIDATION_SQL = f"""
+SELECT file_name, reason, count(*) AS n_lines, min(line_no) AS first_line_no FROM {_CHECKED}
+WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
+USAGE_TEXT_INGEST_SQL = f"""
+SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS user_id, CAST(f[3] AS BIGINT) AS app_id FROM {_CHECKED}
+WHERE reason IS NULL
+"""

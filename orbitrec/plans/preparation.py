@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitrec.operators import prepare as P
+from orbitrec.plans import sql_terms as Q
 from orbitrec.plans.inputs import to_app_columns, usage
 from orbitrec.session import new_run_folder
 from orbitrec.sources import storage
@@ -146,3 +147,41 @@ def holdout_roundtrip(spark: SparkSession, tables: str, output: str | None = Non
     out = output or new_run_folder(spark, "holdout-copy")
     storage.save_holdout(read_table(spark, tables, "holdout_sets"), out)
     return storage.load_holdout(spark, out)
+
+
+# Reference SQL over the input tables: what each job above returns.
+ACTIVE_USERS_SQL = f"SELECT user_id, count(*) AS n_rows FROM {Q.usage_rows()} GROUP BY user_id HAVING count(*) >= 10"
+
+POPULAR_APPS_SQL = f"SELECT app_id, count(*) AS n_rows FROM {Q.usage_rows()} GROUP BY app_id HAVING count(*) >= 10"
+
+SUPPORT_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM app_usage WHERE user_id IS NULL OR app_id IS NULL) AS n_null_rows,
+       (SELECT count(*) FROM (SELECT user_id FROM {Q.usage_rows()} GROUP BY user_id HAVING count(*) >= 10)) AS n_users,
+       (SELECT count(*) FROM (SELECT app_id FROM {Q.usage_rows()} GROUP BY app_id HAVING count(*) >= 10)) AS n_apps,
+       (SELECT count(*) FROM {Q.usage_rows()}) AS n_rows_before,
+       (SELECT count(*) FROM {Q.filtered_usage()}) AS n_rows_after
+"""
+
+SUPPORT_FILTER_SQL = f"SELECT user_id, app_id FROM {Q.filtered_usage()}"
+
+SPLIT_INTERACTIONS_SQL = f"SELECT user_id, app_id, occurrence, split FROM {Q.split_rows(Q.usage_rows(), 'app_id')}"
+
+APP_CATALOG_SQL = (
+    f"SELECT app_id, row_number() OVER (ORDER BY app_id) - 1 AS app_idx "
+    f"FROM (SELECT DISTINCT app_id FROM {Q.usage_rows()})"
+)
+
+USER_HISTORIES_SQL = (
+    f"SELECT user_id, list_sort(list(app_id)) AS items, count(*) AS n_rows FROM {Q.usage_rows()} GROUP BY user_id"
+)
+
+COLD_HOLDOUT_ITEMS_SQL = (
+    f"SELECT user_id, app_id, n_valid AS n_rows "
+    f"FROM {Q.held_out(Q.split_rows(Q.filtered_usage(), 'app_id'), 'app_id')} WHERE NOT in_catalog"
+)
+
+HOLDOUT_PREPARE_SQL = f"SELECT * FROM {Q.holdout(Q.split_rows(Q.filtered_usage(), 'app_id'), 'app_id')}"
+
+INTERACTIONS_SNAPSHOT_SQL = f"SELECT user_id, app_id FROM {Q.usage_rows()}"
+
+HOLDOUT_ROUNDTRIP_SQL = "SELECT user_id, train_items, test_items FROM holdout_sets"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orbitrec.operators import evaluate as E
 from orbitrec.operators import prepare as P
+from orbitrec.plans import sql_terms as Q
 from orbitrec.sources.tables import embedding_factors, events_interactions, purchase_interactions, read_table
 
 SEED = 42
@@ -69,3 +70,51 @@ def events_slice_train_loss(spark: SparkSession, tables: str, seed: int = SEED,
     pairs, _, users, items = _event_slice(spark, tables, seed, fold)
     train = pairs.where(F.col("n_train") > 0).select("user_id", "item_id", F.col("n_train").alias("n_rows"))
     return E.train_loss(E.pair_losses(train, users, items, EMBEDDING_RANK))
+
+
+# Reference SQL over the input tables: what each job above returns.
+_EVENTS = (
+    "(SELECT user_id, item_id FROM (SELECT user_id, "
+    "CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT') "
+    "THEN TRY_CAST(json_extract(props, '$.k') AS BIGINT) END AS item_id FROM events) "
+    "WHERE user_id IS NOT NULL AND item_id IS NOT NULL)"
+)
+_PURCHASES = (
+    "(SELECT o_custkey AS user_id, l_partkey AS item_id FROM lineitem JOIN orders ON l_orderkey = o_orderkey "
+    "WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL)"
+)
+
+
+def _filtered(rows: str, min_user: int, min_item: int) -> str:
+    return (
+        f"(SELECT r.user_id, r.item_id FROM {rows} r "
+        f"WHERE r.user_id IN (SELECT user_id FROM {rows} GROUP BY user_id HAVING count(*) >= {min_user}) "
+        f"AND r.item_id IN (SELECT item_id FROM {rows} GROUP BY item_id HAVING count(*) >= {min_item}))"
+    )
+
+
+_EVENT_SPLIT = Q.split_rows(_filtered(_EVENTS, 10, 10), "item_id")
+_EVENT_ITEMS = (
+    f"(SELECT vec_id AS item_id, CAST(embedding AS DOUBLE[]) AS features FROM embeddings "
+    f"WHERE vec_id IN (SELECT item_id FROM {_EVENT_SPLIT} WHERE split = 'train'))"
+)
+_EVENT_USERS = "(SELECT vec_id - 100 AS user_id, CAST(embedding AS DOUBLE[]) AS features FROM embeddings)"
+_EVENT_TRAIN_PAIRS = (
+    f"(SELECT user_id, item_id, count(*) AS n_rows FROM {_EVENT_SPLIT} WHERE split = 'train' GROUP BY user_id, item_id)"
+)
+
+EVENTS_INTERACTIONS_SQL = f"SELECT user_id, item_id FROM {_EVENTS}"
+
+PURCHASES_INTERACTIONS_SQL = f"SELECT user_id, item_id FROM {_PURCHASES}"
+
+PURCHASES_SUPPORT_FILTER_SQL = f"SELECT user_id, item_id FROM {_filtered(_PURCHASES, 25, 25)}"
+
+PURCHASES_HOLDOUT_SQL = f"SELECT * FROM {Q.holdout(Q.split_rows(_filtered(_PURCHASES, 10, 10), 'item_id'), 'item_id')}"
+
+EVENTS_SLICE_HOLDOUT_SCORE_SQL = "SELECT * FROM " + Q.holdout_summary(
+    Q.holdout_scores(Q.holdout_ranks(Q.holdout(_EVENT_SPLIT, "item_id"), _EVENT_USERS, _EVENT_ITEMS, "item_id", EMBEDDING_RANK))
+)
+
+EVENTS_SLICE_TRAIN_LOSS_SQL = "SELECT * FROM " + Q.train_loss(
+    Q.pair_losses(_EVENT_TRAIN_PAIRS, _EVENT_USERS, _EVENT_ITEMS, "item_id", EMBEDDING_RANK)
+)

@@ -15,7 +15,8 @@ from orbitrec.streaming import ingest
 
 
 def usage_lines_source(tables: str) -> str:
-    return f"{tables.rstrip('/')}/usage_lines.parquet"
+    """Pattern of the export line tables in ``tables``: ``usage_lines*.parquet``."""
+    return f"{tables.rstrip('/')}/usage_lines*.parquet"
 
 
 def usage_text_ingest_stream(
