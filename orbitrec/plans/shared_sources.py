@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orbitrec.operators import evaluate as E
 from orbitrec.operators import prepare as P
+from orbitrec.operators.factors import valid_factors
 from orbitrec.plans import sql_terms as Q
 from orbitrec.sources.tables import embedding_factors, events_interactions, purchase_interactions, read_table
 
@@ -53,8 +54,11 @@ def purchases_holdout_prepare(spark: SparkSession, tables: str, seed: int = SEED
 def _event_slice(spark: SparkSession, tables: str, seed: int, fold: int):
     pairs, catalog = _holdout(events_interactions_job(spark, tables), seed, fold)
     emb = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
-    items = embedding_factors(emb, 0).join(catalog.select(F.col("item_id").alias("id")), "id", "left_semi")
-    users = embedding_factors(emb, USER_VEC_OFFSET)
+    # Entities whose embedding is missing, short or non-finite have no vector.
+    items = valid_factors(embedding_factors(emb, 0), EMBEDDING_RANK).join(
+        catalog.select(F.col("item_id").alias("id")), "id", "left_semi"
+    )
+    users = valid_factors(embedding_factors(emb, USER_VEC_OFFSET), EMBEDDING_RANK)
     return pairs, catalog, users, items
 
 
@@ -94,11 +98,15 @@ def _filtered(rows: str, min_user: int, min_item: int) -> str:
 
 
 _EVENT_SPLIT = Q.split_rows(_filtered(_EVENTS, 10, 10), "item_id")
+_EMBEDDINGS = (
+    f"(SELECT vec_id, CAST(embedding AS DOUBLE[]) AS features FROM embeddings "
+    f"WHERE {Q.valid('CAST(embedding AS DOUBLE[])', EMBEDDING_RANK)})"
+)
 _EVENT_ITEMS = (
-    f"(SELECT vec_id AS item_id, CAST(embedding AS DOUBLE[]) AS features FROM embeddings "
+    f"(SELECT vec_id AS item_id, features FROM {_EMBEDDINGS} "
     f"WHERE vec_id IN (SELECT item_id FROM {_EVENT_SPLIT} WHERE split = 'train'))"
 )
-_EVENT_USERS = "(SELECT vec_id - 100 AS user_id, CAST(embedding AS DOUBLE[]) AS features FROM embeddings)"
+_EVENT_USERS = f"(SELECT vec_id - 100 AS user_id, features FROM {_EMBEDDINGS})"
 _EVENT_TRAIN_PAIRS = (
     f"(SELECT user_id, item_id, count(*) AS n_rows FROM {_EVENT_SPLIT} WHERE split = 'train' GROUP BY user_id, item_id)"
 )

@@ -1,0 +1,85 @@
+"""Every job that has reference SQL returns exactly what the SQL states.
+
+The SQL runs in DuckDB over the same Parquet tables; floating results are
+compared after rounding to nine decimals.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from helpers import duckdb_rows, same_rows
+from orbitrec.plans import draw_jobs, evaluation_jobs, factor_jobs, ingest_jobs, preparation, shared_sources
+
+CASES = [
+    ("active_users", preparation.active_users, preparation.ACTIVE_USERS_SQL),
+    ("popular_apps", preparation.popular_apps, preparation.POPULAR_APPS_SQL),
+    ("support_report", preparation.support_report, preparation.SUPPORT_REPORT_SQL),
+    ("support_filter_job", preparation.support_filter_job, preparation.SUPPORT_FILTER_SQL),
+    ("split_interactions", preparation.split_interactions, preparation.SPLIT_INTERACTIONS_SQL),
+    ("app_catalog", preparation.app_catalog, preparation.APP_CATALOG_SQL),
+    ("user_histories", preparation.user_histories, preparation.USER_HISTORIES_SQL),
+    ("cold_holdout_items", preparation.cold_holdout_items, preparation.COLD_HOLDOUT_ITEMS_SQL),
+    ("holdout_prepare_job", preparation.holdout_prepare_job, preparation.HOLDOUT_PREPARE_SQL),
+    ("interactions_snapshot_roundtrip", preparation.interactions_snapshot_roundtrip, preparation.INTERACTIONS_SNAPSHOT_SQL),
+    ("holdout_roundtrip", preparation.holdout_roundtrip, preparation.HOLDOUT_ROUNDTRIP_SQL),
+    ("usage_pair_distances", factor_jobs.usage_pair_distances, factor_jobs.USAGE_PAIR_DISTANCES_SQL),
+    ("all_pair_distances", factor_jobs.all_pair_distances, factor_jobs.ALL_PAIR_DISTANCES_SQL),
+    ("combine_factors", factor_jobs.combine_factors, factor_jobs.COMBINE_FACTORS_SQL),
+    ("normalize_factors", factor_jobs.normalize_factors, factor_jobs.NORMALIZE_FACTORS_SQL),
+    ("clip_factors", factor_jobs.clip_factors, factor_jobs.CLIP_FACTORS_SQL),
+    ("category_centroids", factor_jobs.category_centroids, factor_jobs.CATEGORY_CENTROIDS_SQL),
+    ("factor_validation", factor_jobs.factor_validation, factor_jobs.FACTOR_VALIDATION_SQL),
+    ("factor_norm_report", factor_jobs.factor_norm_report, factor_jobs.FACTOR_NORM_REPORT_SQL),
+    ("factor_drift", factor_jobs.factor_drift, factor_jobs.FACTOR_DRIFT_SQL),
+    ("model_coverage_report", factor_jobs.model_coverage_report, factor_jobs.MODEL_COVERAGE_REPORT_SQL),
+    ("model_roundtrip", factor_jobs.model_roundtrip, factor_jobs.MODEL_ROUNDTRIP_SQL),
+    ("train_pair_losses", evaluation_jobs.train_pair_losses, evaluation_jobs.TRAIN_PAIR_LOSSES_SQL),
+    ("train_loss", evaluation_jobs.train_loss, evaluation_jobs.TRAIN_LOSS_SQL),
+    ("holdout_ranks", evaluation_jobs.holdout_ranks, evaluation_jobs.HOLDOUT_RANKS_SQL),
+    ("holdout_scores", evaluation_jobs.holdout_scores, evaluation_jobs.HOLDOUT_SCORES_SQL),
+    ("model_evaluate_job", evaluation_jobs.model_evaluate_job, evaluation_jobs.MODEL_EVALUATE_SQL),
+    ("holdout_validation", evaluation_jobs.holdout_validation, evaluation_jobs.HOLDOUT_VALIDATION_SQL),
+    ("recommend_top_k", evaluation_jobs.recommend_top_k, evaluation_jobs.RECOMMEND_TOP_K_SQL),
+    ("score_triplets", draw_jobs.score_triplets, draw_jobs.SCORE_TRIPLETS_SQL),
+    ("hardest_negatives", draw_jobs.hardest_negatives, draw_jobs.HARDEST_NEGATIVES_SQL),
+    ("rank_weights", draw_jobs.rank_weights, draw_jobs.RANK_WEIGHTS_SQL),
+    ("user_gradients", draw_jobs.user_gradients, draw_jobs.USER_GRADIENTS_SQL),
+    ("app_gradients", draw_jobs.app_gradients, draw_jobs.APP_GRADIENTS_SQL),
+    ("accumulate_gradients", draw_jobs.accumulate_gradients, draw_jobs.ACCUMULATE_GRADIENTS_SQL),
+    ("apply_adagrad", draw_jobs.apply_adagrad, draw_jobs.APPLY_ADAGRAD_SQL),
+    ("train_step_from_draws", draw_jobs.train_step_from_draws, draw_jobs.TRAIN_STEP_FROM_DRAWS_SQL),
+    ("step_diagnostics", draw_jobs.step_diagnostics, draw_jobs.STEP_DIAGNOSTICS_SQL),
+    ("usage_text_validation", ingest_jobs.usage_text_validation, ingest_jobs.USAGE_TEXT_VALIDATION_SQL),
+    ("usage_text_ingest", ingest_jobs.usage_text_ingest, ingest_jobs.USAGE_TEXT_INGEST_SQL),
+    ("events_interactions", shared_sources.events_interactions_job, shared_sources.EVENTS_INTERACTIONS_SQL),
+    ("purchases_interactions", shared_sources.purchases_interactions_job, shared_sources.PURCHASES_INTERACTIONS_SQL),
+    ("purchases_support_filter", shared_sources.purchases_support_filter, shared_sources.PURCHASES_SUPPORT_FILTER_SQL),
+    ("purchases_holdout_prepare", shared_sources.purchases_holdout_prepare, shared_sources.PURCHASES_HOLDOUT_SQL),
+    ("events_slice_holdout_score", shared_sources.events_slice_holdout_score, shared_sources.EVENTS_SLICE_HOLDOUT_SCORE_SQL),
+    ("events_slice_train_loss", shared_sources.events_slice_train_loss, shared_sources.EVENTS_SLICE_TRAIN_LOSS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, scale, name, job, sql):
+    tables = f"{data_dir}/{scale}"
+    columns, expected = duckdb_rows(tables, sql)
+    ok, detail = same_rows(job(spark, tables), columns, expected)
+    assert ok, f"{name} at {scale}: {detail}"
+
+
+def test_event_slice_known_values(spark, data_dir):
+    """The fixed-embedding slice reproduces independently computed scores."""
+    for scale, users, entries, score, rows, loss in [
+        ("sf0.001", 15, 69, 0.268177989, 560, 2.052438453),
+        ("sf0.01", 150, 1250, 0.253126127, 7887, 2.835163660),
+    ]:
+        tables = f"{data_dir}/{scale}"
+        r = shared_sources.events_slice_holdout_score(spark, tables).collect()[0]
+        assert (r["n_users"], r["n_entries"]) == (users, entries)
+        assert abs(r["holdout_score"] - score) < 1e-9
+        t = shared_sources.events_slice_train_loss(spark, tables).collect()[0]
+        assert t["n_rows"] == rows
+        assert abs(t["train_loss"] - loss) < 1e-9
