@@ -50,4 +50,23 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_run_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._orbitrec_folder = path
+    return out
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this process created with ``new_run_folder``.
+
+    Only for folders a job made itself in the same run and no longer reads;
+    never for paths that came from arguments, settings or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+def written_path(df: DataFrame) -> str | None:
+    """The folder a DataFrame read back by ``cut_lineage`` was written to."""
+    return getattr(df, "_orbitrec_folder", None)
