@@ -16,6 +16,7 @@ from orbitrec.operators import evaluate as E
 from orbitrec.operators import prepare as P
 from orbitrec.operators.factors import valid_factors
 from orbitrec.plans import sql_terms as Q
+from orbitrec.session import cut_lineage
 from orbitrec.sources.tables import embedding_factors, events_interactions, purchase_interactions, read_table
 
 SEED = 42
@@ -52,7 +53,11 @@ def purchases_holdout_prepare(spark: SparkSession, tables: str, seed: int = SEED
 
 
 def _event_slice(spark: SparkSession, tables: str, seed: int, fold: int):
-    pairs, catalog = _holdout(events_interactions_job(spark, tables), seed, fold)
+    pairs, _ = _holdout(events_interactions_job(spark, tables), seed, fold)
+    # The split feeds the catalogue, the holdout and the training rows, and the
+    # catalogue is sized and collected for broadcast: write it once.
+    pairs = cut_lineage(pairs, "event-split")
+    catalog = pairs.where(F.col("n_train") > 0).select("item_id").distinct()
     emb = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
     # Entities whose embedding is missing, short or non-finite have no vector.
     items = valid_factors(embedding_factors(emb, 0), EMBEDDING_RANK).join(

@@ -65,3 +65,25 @@ def test_zero_epochs_returns_initial_factors(spark, clusters):
     result = fit(spark, train, replace(SETTINGS, epochs=0))
     assert result.steps_done == 0
     assert result.users.where("grad_sq_sum != 0").count() == 0
+
+
+def test_resume_job_laws(spark, data_dir):
+    from orbitrec.plans import inputs, training_jobs
+
+    tables = f"{data_dir}/sf0.001"
+    before = {("user", r["id"]): r for r in inputs.valid_users(spark, tables).collect()}
+    before.update({("app", r["id"]): r for r in inputs.valid_apps(spark, tables).collect()})
+    settings = inputs.model_settings(spark, tables)
+    after = {(r["side"], r["id"]): r for r in training_jobs.metric_resume_job(spark, tables).collect()}
+    assert after.keys() == before.keys()
+    assert {r["steps_done"] for r in after.values()} == {settings.steps_done + settings.steps_per_epoch}
+    for key, r in after.items():
+        assert r["grad_sq_sum"] >= before[key]["grad_sq_sum"]
+        moved = r["features"] != before[key]["features"]
+        if key[0] == "user" or moved:
+            assert sum(x * x for x in r["features"]) <= settings.max_sq_norm + 1e-9
+        if key[0] == "app" and r["grad_sq_sum"] == before[key]["grad_sq_sum"]:
+            assert r["features"] == before[key]["features"]
+    again = {(r["side"], r["id"]): r for r in training_jobs.metric_resume_job(spark, tables).collect()}
+    for key, r in after.items():
+        assert again[key]["features"] == pytest.approx(r["features"], abs=1e-9)
