@@ -21,7 +21,7 @@ tables are ``(id, features, grad_sq_sum)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitrec.functions import vectors as V
@@ -116,19 +116,32 @@ def hardest_negatives(scored: DataFrame) -> DataFrame:
     violations go to the earlier slot. Samples without impostors vanish.
     Output: ``(sample_id, user_id, item_id, n_slots, slot, neg_id,
     violation, f_pos, f_neg, n_impostors)``.
-
-    A window over the sample (a fixed number of slots each) picks the row;
-    the shuffle beneath it materialises each scored slot once, so the vector
-    expressions are never re-evaluated per aggregate.
     """
     impostors = scored.where((F.col("neg_id") != F.col("item_id")) & (F.col("violation") >= 0))
-    per_sample = Window.partitionBy("sample_id")
-    ranked = impostors.select(
-        "sample_id", "user_id", "item_id", "n_slots", "slot", "neg_id", "violation", "f_pos", "f_neg",
-        F.count("*").over(per_sample).alias("n_impostors"),
-        F.row_number().over(per_sample.orderBy(F.desc("violation"), F.asc("slot"))).alias("_pick"),
+    best = F.max_by(
+        F.struct("slot", "neg_id", "violation", "f_neg"),
+        F.struct(F.col("violation"), -F.col("slot")),
+    )
+    grouped = impostors.groupBy("sample_id").agg(
+        F.any_value("user_id").alias("user_id"),
+        F.any_value("item_id").alias("item_id"),
+        F.any_value("n_slots").alias("n_slots"),
+        F.any_value("f_pos").alias("f_pos"),
+        F.count("*").alias("n_impostors"),
+        best.alias("_best"),
+    )
+    return grouped.select(
+        "sample_id",
+        "user_id",
+        "item_id",
+        "n_slots",
+        F.col("_best.slot").alias("slot"),
+        F.col("_best.neg_id").alias("neg_id"),
+        F.col("_best.violation").alias("violation"),
+        "f_pos",
+        F.col("_best.f_neg").alias("f_neg"),
+        "n_impostors",
     )
-    return ranked.where(F.col("_pick") == 1).drop("_pick")
 
 
 def rank_weights(hardest: DataFrame, n_items, rank_divisor=None) -> DataFrame:
