@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orbitrec.operators import prepare as P
 from orbitrec.plans import sql_terms as Q
 from orbitrec.plans.inputs import to_app_columns, usage
-from orbitrec.session import new_run_folder
+from orbitrec.session import cut_lineage, new_run_folder
 from orbitrec.sources import storage
 from orbitrec.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def _split_pairs(inter: DataFrame, seed: int, fold: int, apply_filter: bool = Tr
 
 def cold_holdout_items(spark: SparkSession, tables: str, seed: int = SEED, fold: int = 0) -> DataFrame:
     """Held-out apps that no user trains on, per user, after filter and split."""
-    pairs = _split_pairs(usage(spark, tables), seed, fold)
+    pairs = cut_lineage(_split_pairs(usage(spark, tables), seed, fold), "split-pairs")
     catalog = pairs.where(F.col("n_train") > 0).select("item_id").distinct()
     return to_app_columns(P.cold_holdout_items(pairs, catalog))
 
@@ -103,8 +103,12 @@ def prepare_holdout(
     ``train_pairs`` is ``(user_id, item_id, n)`` with the training rows per
     pair, ``holdout`` the ``(user_id, train_items, test_items)`` table.
     """
-    pairs = _split_pairs(interactions, seed, fold, apply_filter)
-    train = pairs.where(F.col("n_train") > 0).select("user_id", "item_id", F.col("n_train").alias("n"))
+    # The keyed split hashes every row; write its per-pair counts once and
+    # derive the training pairs, the snapshot and the holdout from that table.
+    saved = spark.read.schema("user_id bigint, item_id bigint, n_train bigint, n_valid bigint").parquet(
+        _write_split(_split_pairs(interactions, seed, fold, apply_filter), f"{output}/split_pairs")
+    )
+    train = saved.where(F.col("n_train") > 0).select("user_id", "item_id", F.col("n_train").alias("n"))
     train.write.mode("overwrite").parquet(f"{output}/train_pairs")
     train = spark.read.schema("user_id bigint, item_id bigint, n bigint").parquet(f"{output}/train_pairs")
     snapshot = train.select(
@@ -112,9 +116,6 @@ def prepare_holdout(
     ).drop("_r")
     storage.save_interactions(snapshot, f"{output}/train_snapshot")
     catalog = train.select("item_id").distinct()
-    saved = spark.read.schema("user_id bigint, item_id bigint, n_train bigint, n_valid bigint").parquet(
-        _write_split(pairs, f"{output}/split_pairs")
-    )
     holdout = P.build_holdout(saved, catalog, cold_items)
     storage.save_holdout(holdout, f"{output}/holdout")
     return train, storage.load_holdout(spark, f"{output}/holdout")

@@ -47,8 +47,14 @@ def _holdout(interactions: DataFrame, seed: int, fold: int) -> tuple[DataFrame,
 
 
 def purchases_holdout_prepare(spark: SparkSession, tables: str, seed: int = SEED, fold: int = 0) -> DataFrame:
-    """Filter purchases, split them by keyed hash and build the holdout table."""
-    pairs, catalog = _holdout(purchases_interactions_job(spark, tables), seed, fold)
+    """Filter purchases, split them by keyed hash and build the holdout table.
+
+    The split's per-pair counts feed both the catalogue and the holdout, so
+    they are written once rather than hashed twice.
+    """
+    pairs, _ = _holdout(purchases_interactions_job(spark, tables), seed, fold)
+    pairs = cut_lineage(pairs, "purchase-split")
+    catalog = pairs.where(F.col("n_train") > 0).select("item_id").distinct()
     return P.build_holdout(pairs, catalog)
 
 
