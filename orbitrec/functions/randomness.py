@@ -5,7 +5,7 @@ the keys of the thing drawn for (an id, a step, a slot, a coordinate). The
 result does not depend on partitioning, row order or recomputation after an
 executor loss, and draws never repeat across entities.
 
-Two generators share that contract:
+Two generators share that guarantee:
 
 * ``u01(seed, tag, k1, k2, ...)`` takes the md5 of the text
   ``seed:tag:k1:k2...`` (integers in decimal), reads its first 13 hex digits

@@ -209,7 +209,8 @@ def step_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL over the input tables: what each job above returns.
+# Expected-result SQL over the input tables: what each job above returns,
+# stated independently of the engine (the tests run it with DuckDB).
 def _sql_arr(terms: list[str]) -> str:
     return "[" + ", ".join(terms) + "]"
 

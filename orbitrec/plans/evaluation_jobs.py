@@ -136,7 +136,8 @@ def estimated_ranks(
     return to_app_columns(counted.select("user_id", "item_id", "n_impostors", est.alias("est_rank")))
 
 
-# Reference SQL over the input tables: what each job above returns.
+# Expected-result SQL over the input tables: what each job above returns,
+# stated independently of the engine (the tests run it with DuckDB).
 _VU = Q.valid_users(RANK)
 _VA = Q.valid_apps(RANK)
 _RANKS = Q.holdout_ranks("holdout_sets", _VU, _VA, "app_id", RANK)

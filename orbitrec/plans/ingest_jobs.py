@@ -47,7 +47,8 @@ def usage_text_ingest(spark: SparkSession, tables: str, output: str | None = Non
     return ingest_lines(spark, read_table(spark, tables, "usage_lines"), out, strict)
 
 
-# Reference SQL over the input tables: what each job above returns.
+# Expected-result SQL over the input tables: what each job above returns,
+# stated independently of the engine (the tests run it with DuckDB).
 def _well_formed(field: str) -> str:
     return f"(coalesce(regexp_full_match({field}, '[+-]?[0-9]+'), false) AND TRY_CAST({field} AS BIGINT) IS NOT NULL)"
 

@@ -150,7 +150,8 @@ def holdout_roundtrip(spark: SparkSession, tables: str, output: str | None = Non
     return storage.load_holdout(spark, out)
 
 
-# Reference SQL over the input tables: what each job above returns.
+# Expected-result SQL over the input tables: what each job above returns,
+# stated independently of the engine (the tests run it with DuckDB).
 ACTIVE_USERS_SQL = f"SELECT user_id, count(*) AS n_rows FROM {Q.usage_rows()} GROUP BY user_id HAVING count(*) >= 10"
 
 POPULAR_APPS_SQL = f"SELECT app_id, count(*) AS n_rows FROM {Q.usage_rows()} GROUP BY app_id HAVING count(*) >= 10"

@@ -87,7 +87,8 @@ def events_slice_train_loss(spark: SparkSession, tables: str, seed: int = SEED,
     return E.train_loss(E.pair_losses(train, users, items, EMBEDDING_RANK))
 
 
-# Reference SQL over the input tables: what each job above returns.
+# Expected-result SQL over the input tables: what each job above returns,
+# stated independently of the engine (the tests run it with DuckDB).
 _EVENTS = (
     "(SELECT user_id, item_id FROM (SELECT user_id, "
     "CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT') "

@@ -1,6 +1,6 @@
-"""Portable SQL snippets for the reference queries written beside each job.
+"""Portable SQL snippets for the expected-result queries written beside each job.
 
-The reference queries state, in plain SQL over the input tables, what a job
+These queries state, in plain SQL over the input tables, what a job
 returns; tests run them with DuckDB and compare. These helpers spell out the
 unrolled vector arithmetic in that dialect (1-based list indexing), folding
 sums left to right exactly as the engine does, so distances agree bit for bit.

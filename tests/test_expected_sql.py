@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL states.
+"""Every job that has expected-result SQL returns exactly what the SQL states.
 
 The SQL runs in DuckDB over the same Parquet tables; floating results are
 compared after rounding to nine decimals.
@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, scale, name, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, scale, name, job, sql):
     tables = f"{data_dir}/{scale}"
     columns, expected = duckdb_rows(tables, sql)
     ok, detail = same_rows(job(spark, tables), columns, expected)

@@ -36,6 +36,7 @@ def test_u01_known_value(spark):
 
 
 def test_text_interactions_by_position(spark):
+    # Made-up export lines: stamp field, user, item, optional extras.
     folder = tempfile.mkdtemp(prefix="lines-")
     with open(os.path.join(folder, "part.txt"), "w") as f:
         f.write("a|1|10\nb|1|11|extra\ne|-1|4\n")
