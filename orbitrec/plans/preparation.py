@@ -150,6 +150,66 @@ def holdout_roundtrip(spark: SparkSession, tables: str, output: str | None = Non
     return storage.load_holdout(spark, out)
 
 
+
+def split_summary(spark: SparkSession, tables: str, seed: int = SEED, fold: int = 0) -> DataFrame:
+    """Per side of the keyed split of the filtered usage rows: rows, pairs, users, apps.
+
+    ``split`` is ``train`` or ``valid``; a pair counts on a side when at least
+    one of its rows landed there.
+    """
+    pairs = cut_lineage(_split_pairs(usage(spark, tables), seed, fold), "split-pairs")
+    sides = pairs.select(
+        "user_id",
+        "item_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("train").alias("split"), F.col("n_train").alias("n")),
+                F.struct(F.lit("valid").alias("split"), F.col("n_valid").alias("n")),
+            )
+        ).alias("_s"),
+    ).select("user_id", "item_id", "_s.split", "_s.n").where(F.col("n") > 0)
+    return sides.groupBy("split").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.count("*").alias("n_pairs"),
+        F.countDistinct("user_id").alias("n_users"),
+        F.countDistinct("item_id").alias("n_apps"),
+    )
+
+
+def holdout_summary(spark: SparkSession, tables: str, seed: int = SEED, fold: int = 0) -> DataFrame:
+    """What the holdout build kept and dropped, in one row.
+
+    ``n_users`` holdout rows, ``n_train_entries`` and ``n_test_entries`` (list
+    lengths summed), ``n_dropped_in_train`` held-out rows whose app the user
+    trains on, ``n_dropped_cold`` held-out rows of apps nobody trains on, and
+    ``n_users_without_test`` users with both kinds of rows left without a test
+    app.
+    """
+    pairs = cut_lineage(_split_pairs(usage(spark, tables), seed, fold), "split-pairs")
+    catalog = pairs.where(F.col("n_train") > 0).select("item_id").distinct()
+    holdout = P.build_holdout(pairs, catalog)
+    both = pairs.groupBy("user_id").agg(
+        F.sum("n_train").alias("t"), F.sum("n_valid").alias("v"),
+        F.sum(F.when(F.col("n_train") > 0, F.col("n_valid")).otherwise(0)).alias("in_train"),
+    ).where((F.col("t") > 0) & (F.col("v") > 0))
+    cold = P.cold_holdout_items(pairs, catalog).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_dropped_cold"))
+    kept = holdout.agg(
+        F.count("*").alias("n_users"),
+        F.coalesce(F.sum(F.size("train_items")), F.lit(0)).cast("bigint").alias("n_train_entries"),
+        F.coalesce(F.sum(F.size("test_items")), F.lit(0)).cast("bigint").alias("n_test_entries"),
+    )
+    dropped = both.agg(
+        F.coalesce(F.sum("in_train"), F.lit(0)).cast("bigint").alias("n_dropped_in_train"),
+        F.count("*").alias("n_users_with_both"),
+    )
+    # Every side is a one-row aggregate.
+    row = kept.crossJoin(dropped).crossJoin(cold)
+    return row.select(
+        "n_users", "n_train_entries", "n_test_entries", "n_dropped_in_train",
+        F.col("n_dropped_cold").cast("bigint").alias("n_dropped_cold"),
+        (F.col("n_users_with_both") - F.col("n_users")).alias("n_users_without_test"),
+    )
+
 # Expected-result SQL over the input tables: what each job above returns,
 # stated independently of the engine (the tests run it with DuckDB).
 ACTIVE_USERS_SQL = f"SELECT user_id, count(*) AS n_rows FROM {Q.usage_rows()} GROUP BY user_id HAVING count(*) >= 10"
@@ -187,3 +247,25 @@ HOLDOUT_PREPARE_SQL = f"SELECT * FROM {Q.holdout(Q.split_rows(Q.filtered_usage()
 INTERACTIONS_SNAPSHOT_SQL = f"SELECT user_id, app_id FROM {Q.usage_rows()}"
 
 HOLDOUT_ROUNDTRIP_SQL = "SELECT user_id, train_items, test_items FROM holdout_sets"
+
+_SPLIT = Q.split_rows(Q.filtered_usage(), "app_id")
+
+SPLIT_SUMMARY_SQL = f"""
+SELECT split, count(*) AS n_rows, count(DISTINCT (user_id, app_id)) AS n_pairs,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT app_id) AS n_apps
+FROM {_SPLIT} GROUP BY split
+"""
+
+HOLDOUT_SUMMARY_SQL = f"""
+WITH s AS {_SPLIT}, h AS {Q.holdout(_SPLIT, 'app_id')}, c AS {Q.held_out(_SPLIT, 'app_id')},
+pair AS (SELECT user_id, app_id, count(*) FILTER (WHERE split = 'train') AS t, count(*) FILTER (WHERE split = 'valid') AS v
+         FROM s GROUP BY user_id, app_id),
+u AS (SELECT user_id, sum(t) AS t, sum(v) AS v, sum(CASE WHEN t > 0 THEN v ELSE 0 END) AS in_train
+      FROM pair GROUP BY user_id HAVING sum(t) > 0 AND sum(v) > 0)
+SELECT (SELECT count(*) FROM h) AS n_users,
+       (SELECT coalesce(sum(len(train_items)), 0) FROM h) AS n_train_entries,
+       (SELECT coalesce(sum(len(test_items)), 0) FROM h) AS n_test_entries,
+       (SELECT coalesce(sum(in_train), 0) FROM u) AS n_dropped_in_train,
+       (SELECT coalesce(sum(n_valid), 0) FROM c WHERE NOT in_catalog) AS n_dropped_cold,
+       (SELECT count(*) FROM u) - (SELECT count(*) FROM h) AS n_users_without_test
+"""

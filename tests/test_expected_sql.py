@@ -23,6 +23,8 @@ CASES = [
     ("holdout_prepare_job", preparation.holdout_prepare_job, preparation.HOLDOUT_PREPARE_SQL),
     ("interactions_snapshot_roundtrip", preparation.interactions_snapshot_roundtrip, preparation.INTERACTIONS_SNAPSHOT_SQL),
     ("holdout_roundtrip", preparation.holdout_roundtrip, preparation.HOLDOUT_ROUNDTRIP_SQL),
+    ("split_summary", preparation.split_summary, preparation.SPLIT_SUMMARY_SQL),
+    ("holdout_summary", preparation.holdout_summary, preparation.HOLDOUT_SUMMARY_SQL),
     ("usage_pair_distances", factor_jobs.usage_pair_distances, factor_jobs.USAGE_PAIR_DISTANCES_SQL),
     ("all_pair_distances", factor_jobs.all_pair_distances, factor_jobs.ALL_PAIR_DISTANCES_SQL),
     ("combine_factors", factor_jobs.combine_factors, factor_jobs.COMBINE_FACTORS_SQL),
