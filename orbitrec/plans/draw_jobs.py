@@ -166,10 +166,14 @@ def replay_training_steps(spark: SparkSession, tables: str) -> DataFrame:
     apps = ctx.apps.select("id", "features", "grad_sq_sum")
     for step in steps:
         cands = candidates.where(F.col("step") == step).drop("step")
-        scored = T.score_triplets(cands, users, apps, RANK, ctx.margin)
-        weighted = T.rank_weights(T.hardest_negatives(scored), ctx.n_apps)
+        # One step's scored slots are bounded by its draws; holding them keeps
+        # the vector expressions out of the hardest-negative aggregate.
+        scored = T.score_triplets(cands, users, apps, RANK, ctx.margin).persist()
+        weighted = T.rank_weights(T.hardest_negatives(scored), ctx.n_apps).persist()
         new_users, new_apps = _step(users, apps, weighted, ctx)
         state = cut_lineage(_sides(new_users, new_apps, "id", "features", "grad_sq_sum"), "replay-state")
+        weighted.unpersist()
+        scored.unpersist()
         users = state.where(F.col("side") == "user").drop("side")
         apps = state.where(F.col("side") == APP_SIDE).drop("side")
     return _sides(users, apps, "id", "features", "grad_sq_sum")
