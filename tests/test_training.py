@@ -87,3 +87,9 @@ def test_resume_job_laws(spark, data_dir):
     again = {(r["side"], r["id"]): r for r in training_jobs.metric_resume_job(spark, tables).collect()}
     for key, r in after.items():
         assert again[key]["features"] == pytest.approx(r["features"], abs=1e-9)
+
+
+def test_empty_training_input_is_rejected(spark):
+    empty = spark.createDataFrame([], "user_id bigint, item_id bigint, n bigint")
+    with pytest.raises(ValueError):
+        fit(spark, empty, SETTINGS)
