@@ -116,18 +116,22 @@ def estimated_ranks(
     """
     users = valid_users(spark, tables)
     apps = valid_apps(spark, tables)
-    catalog = dense_index(apps.select("id"), "id", "idx")
+    # The catalogue (bounded, so broadcast by size) carries the negatives' vectors.
+    catalog = dense_index(apps.select("id"), "id", "idx").join(apps.select("id", F.col("features").alias("_h")), "id")
     n_items = catalog.count()
     pairs = usage(spark, tables).select("user_id", "item_id").distinct()
-    with_d = E.pair_distances(pairs, users, apps, RANK).withColumnRenamed("sq_dist", "d_pos")
+    w = users.select(F.col("id").alias("user_id"), F.col("features").alias("_w"))
+    hp = apps.select(F.col("id").alias("item_id"), F.col("features").alias("_hp"))
+    # Each pair meets its user's vector once, before the draws multiply it.
+    with_d = pairs.join(w, "user_id").join(hp, "item_id").select(
+        "user_id", "item_id", "_w", sq_dist("_w", "_hp", RANK).alias("d_pos")
+    )
     slots = with_d.select(
-        "user_id", "item_id", "d_pos", F.explode(F.sequence(F.lit(0), F.lit(num_draws - 1))).alias("slot")
+        "user_id", "item_id", "_w", "d_pos", F.explode(F.sequence(F.lit(0), F.lit(num_draws - 1))).alias("slot")
     ).withColumn("idx", uniform_index(int(n_items), seed, "rank_draw", "user_id", "item_id", "slot"))
-    drawn = slots.join(catalog, "idx", "inner").withColumnRenamed("id", "neg_id")
-    w = users.select(F.col("id").alias("user_id"), F.col("features").alias("_w"))
-    h = apps.select(F.col("id").alias("neg_id"), F.col("features").alias("_h"))
-    scored = drawn.join(w, "user_id").join(h, "neg_id").select(
-        "user_id", "item_id", "neg_id", (F.lit(float(margin)) + F.col("d_pos") - sq_dist("_w", "_h", RANK)).alias("x")
+    scored = slots.join(catalog, "idx", "inner").select(
+        "user_id", "item_id", F.col("id").alias("neg_id"),
+        (F.lit(float(margin)) + F.col("d_pos") - sq_dist("_w", "_h", RANK)).alias("x"),
     )
     counted = scored.groupBy("user_id", "item_id").agg(
         F.count_if((F.col("neg_id") != F.col("item_id")) & (F.col("x") >= 0)).cast("bigint").alias("n_impostors")
