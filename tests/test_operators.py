@@ -186,3 +186,32 @@ def test_factor_issues_in_order(spark):
     got = {r["id"]: (r["issue"], r["n_elements"]) for r in FA.factor_issues(df, 2).collect()}
     assert got == {1: ("null_features", None), 2: ("wrong_length", 1), 3: ("non_finite", 2),
                    4: ("bad_accumulator", 2), 5: (None, 2)}
+
+
+def test_gradients_match_finite_differences(spark, plane):
+    """User and item gradients are the derivatives of the weighted hinge term."""
+    users, items = plane
+    cands = spark.createDataFrame([(0, 2, 12, 3, s, n) for s, n in enumerate([10, 14, 11])],
+                                  "sample_id bigint, user_id bigint, item_id bigint, n_slots bigint, slot int, neg_id bigint")
+    weighted = T.rank_weights(T.hardest_negatives(T.score_triplets(cands, users, items, 2, margin=0.5)), 5).collect()[0]
+    t, j = weighted["weight"], weighted["neg_id"]
+    vec = {10: [0.5, 0.0], 11: [0.0, 0.25], 12: [0.0, 0.5], 13: [1.0, 0.0], 14: [-0.25, 0.0]}
+    w = [0.5, 0.5]
+
+    def loss(wv, hi, hj):
+        return t * (0.5 + sum((a - b) ** 2 for a, b in zip(wv, hi)) - sum((a - b) ** 2 for a, b in zip(wv, hj)))
+
+    def numeric(f, x, eps=1e-6):
+        out = []
+        for k in range(len(x)):
+            up, down = list(x), list(x)
+            up[k] += eps
+            down[k] -= eps
+            out.append((f(up) - f(down)) / (2 * eps))
+        return out
+
+    hp = T.user_gradients(spark.createDataFrame([weighted]), 2).collect()[0]["grad"]
+    assert hp == pytest.approx(numeric(lambda x: loss(x, vec[12], vec[j]), w), abs=1e-6)
+    ig = {r["id"]: r["grad"] for r in T.item_gradients(spark.createDataFrame([weighted]), 2).collect()}
+    assert ig[12] == pytest.approx(numeric(lambda x: loss(w, x, vec[j]), vec[12]), abs=1e-6)
+    assert ig[j] == pytest.approx(numeric(lambda x: loss(w, vec[12], x), vec[j]), abs=1e-6)

@@ -93,3 +93,17 @@ def test_empty_training_input_is_rejected(spark):
     empty = spark.createDataFrame([], "user_id bigint, item_id bigint, n bigint")
     with pytest.raises(ValueError):
         fit(spark, empty, SETTINGS)
+
+
+def test_state_plans_do_not_grow(spark, clusters):
+    """Each step's delta is read back from storage, so its plan stays a scan."""
+    from orbitrec.plans import trainer
+
+    train, _ = clusters
+    index = trainer.build_sampling_index(train, "n")
+    state = trainer.initial_state(spark, index, SETTINGS)
+    sizes = []
+    for step in range(3):
+        state = trainer.train_step(spark, index, state, SETTINGS, step)
+        sizes.append(len(state.delta._jdf.queryExecution().analyzed().toString().splitlines()))
+    assert sizes[0] == sizes[1] == sizes[2]
