@@ -14,6 +14,8 @@ Reasons, in the order they are tested: ``empty``, ``too_few_fields``,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,17 +76,17 @@ def validation_report(parsed: DataFrame) -> DataFrame:
 
 
 def read_text_interactions(
-    spark: SparkSession, path: str, user_field: int = 1, item_field: int = 2
+    spark: SparkSession, path: str, sep: str = "|", user_field: int = 1, item_field: int = 2
 ) -> DataFrame:
-    """Read headerless pipe-delimited text files as ``(user_id, item_id)``.
+    """Read headerless delimited text files as ``(user_id, item_id)``.
 
+    Fields are split on the literal separator ``sep`` and taken by position.
     Strict: a line that is empty, too short or carries a non-integer id fails
-    the job, rather than being dropped silently. ``split_part`` is used
-    because ``split`` takes a regular expression.
+    the job, rather than being dropped silently.
     """
     raw = spark.read.schema("value string").text(path)
     min_fields = max(user_field, item_field) + 1
-    fields = F.split(F.col("value"), r"\|", -1)
+    fields = F.split(F.col("value"), re.escape(sep), -1)
     user_text = fields.getItem(user_field)
     item_text = fields.getItem(item_field)
     ok = (

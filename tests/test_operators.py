@@ -42,6 +42,10 @@ def test_text_interactions_by_position(spark):
         f.write("a|1|10\nb|1|11|extra\ne|-1|4\n")
     rows = sorted(tuple(r) for r in read_text_interactions(spark, folder).collect())
     assert rows == [(-1, 4), (1, 10), (1, 11)]
+    comma = tempfile.mkdtemp(prefix="lines-")
+    with open(os.path.join(comma, "part.txt"), "w") as f:
+        f.write("x,7,70\n")
+    assert [tuple(r) for r in read_text_interactions(spark, comma, sep=",").collect()] == [(7, 70)]
 
 
 @pytest.mark.parametrize("bad", ["c|2", "d|x|3", ""])
