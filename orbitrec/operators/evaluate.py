@@ -35,12 +35,12 @@ def _item_vectors(items: DataFrame) -> DataFrame:
 def _probe_queries(probes: DataFrame, exclude: DataFrame, users: DataFrame) -> DataFrame:
     """One row per user: vector, excluded ids and the probes with distances.
 
-    ``probes``: ``(user_id, item_id, d)``; ``exclude``: ``(user_id, exclude)``.
-    A user's probe list holds distinct items, so it is bounded by the
-    catalogue size.
+    ``probes``: ``(user_id, item_id, d, n)``; ``exclude``: ``(user_id,
+    exclude)``. A user's probe list holds distinct items, so it is bounded by
+    the catalogue size.
     """
     grouped = probes.groupBy("user_id").agg(
-        F.collect_list(F.struct(F.col("item_id"), F.col("d"))).alias("_p")
+        F.collect_list(F.struct(F.col("item_id"), F.col("d"), F.col("n"))).alias("_p")
     )
     return (
         grouped.join(exclude, "user_id", "inner")
@@ -51,6 +51,7 @@ def _probe_queries(probes: DataFrame, exclude: DataFrame, users: DataFrame) -> D
             "exclude",
             F.col("_p").getField("item_id").alias("probe_ids"),
             F.col("_p").getField("d").alias("probe_dist"),
+            F.col("_p").getField("n").alias("probe_weight"),
         )
     )
 
@@ -98,9 +99,8 @@ def pair_losses(
     )
     with_d = pair_distances(pairs, users, items, rank).withColumnRenamed("sq_dist", "d")
     exclude = pairs.groupBy("user_id").agg(F.collect_list("item_id").alias("exclude"))
-    queries = _probe_queries(with_d.select("user_id", "item_id", "d"), exclude, users)
-    counts = closer_counts(queries, items, rank, max_broadcast_bytes)
-    joined = with_d.join(counts, ["user_id", "item_id"], "inner")
+    queries = _probe_queries(with_d.select("user_id", "item_id", "d", F.col("n_rows").alias("n")), exclude, users)
+    joined = closer_counts(queries, items, rank, max_broadcast_bytes).withColumnRenamed("weight", "n_rows")
     max_gap = F.when(
         F.col("min_other").isNull(), F.lit(0.0)
     ).otherwise(F.greatest(F.lit(0.0), F.col("d") - F.col("min_other")))
@@ -144,10 +144,10 @@ def holdout_ranks(
         "user_id",
         F.array_distinct(F.concat(F.col("train_items"), F.col("test_items"))).alias("exclude"),
     )
-    queries = _probe_queries(with_d.select("user_id", "item_id", "d"), exclude, users)
+    queries = _probe_queries(with_d.select("user_id", "item_id", "d", F.col("n_entries").alias("n")), exclude, users)
     counts = closer_counts(queries, items, rank, max_broadcast_bytes)
-    return with_d.join(counts, ["user_id", "item_id"], "inner").select(
-        "user_id", "item_id", "n_entries", F.col("n_closer").cast("bigint").alias("rank")
+    return counts.select(
+        "user_id", "item_id", F.col("weight").alias("n_entries"), F.col("n_closer").cast("bigint").alias("rank")
     )
 
 

@@ -95,9 +95,9 @@ def _count_kernel(bc, rank: int):
         for pdf in batches:
             for block in _user_blocks(pdf, len(ids)):
                 dist = _distances(_matrix(block["w"], rank), mat_t)
-                out_user, out_probe, out_cnt, out_min = [], [], [], []
-                for r, (uid, excl, probe_ids, probe_d) in enumerate(
-                    zip(block["user_id"], block["exclude"], block["probe_ids"], block["probe_dist"])
+                out_user, out_probe, out_cnt, out_min, out_d, out_wt = [], [], [], [], [], []
+                for r, (uid, excl, probe_ids, probe_d, probe_w) in enumerate(
+                    zip(block["user_id"], block["exclude"], block["probe_ids"], block["probe_dist"], block["probe_weight"])
                 ):
                     row = dist[r]
                     row[_exclude_positions(ids, excl)] = np.inf
@@ -109,6 +109,8 @@ def _count_kernel(bc, rank: int):
                     out_probe.append(np.asarray(probe_ids, dtype=np.int64))
                     out_cnt.append(counts.astype(np.int64))
                     out_min.append(np.full(len(pd_arr), low if np.isfinite(low) else np.nan))
+                    out_d.append(pd_arr)
+                    out_wt.append(np.asarray(probe_w, dtype=np.int64))
                 if out_user:
                     yield pd.DataFrame(
                         {
@@ -116,6 +118,8 @@ def _count_kernel(bc, rank: int):
                             "item_id": np.concatenate(out_probe),
                             "n_closer": np.concatenate(out_cnt),
                             "min_other": np.concatenate(out_min),
+                            "d": np.concatenate(out_d),
+                            "weight": np.concatenate(out_wt),
                         }
                     )
 
@@ -132,27 +136,32 @@ def closer_counts(
 
     ``queries``: one row per user with ``user_id``, ``w`` (the user vector),
     ``exclude`` (item ids that do not compete) and parallel arrays
-    ``probe_ids`` / ``probe_dist`` (each probe's squared distance to the user).
+    ``probe_ids`` / ``probe_dist`` (each probe's squared distance to the user)
+    / ``probe_weight`` (a count carried through, such as the probe's rows).
     ``items``: the catalogue ``(id, features)``.
 
     Output per (user, probe): ``n_closer``, the number of catalogue items not
     in ``exclude`` whose squared distance is ``<= probe_dist`` (ties count),
-    and ``min_other``, the smallest squared distance among those items (null
-    when every catalogue item is excluded).
+    ``min_other``, the smallest squared distance among those items (null
+    when every catalogue item is excluded), and the probe's ``d`` and
+    ``weight``, so callers need no join back to the probes.
     """
     spark = queries.sparkSession
-    cols = queries.select("user_id", "w", "exclude", "probe_ids", "probe_dist")
-    schema = "user_id long, item_id long, n_closer long, min_other double"
+    cols = queries.select("user_id", "w", "exclude", "probe_ids", "probe_dist", "probe_weight")
+    schema = "user_id long, item_id long, n_closer long, min_other double, d double, weight long"
     parts = []
     for ids, mat_t in _catalog_chunks(items, rank, max_broadcast_bytes):
         bc = spark.sparkContext.broadcast((ids, mat_t))
         parts.append(cols.mapInPandas(_count_kernel(bc, rank), schema))
     if not parts:
-        return cols.select(
+        probes = F.explode(F.arrays_zip("probe_ids", "probe_dist", "probe_weight")).alias("_p")
+        return cols.select("user_id", probes).select(
             "user_id",
-            F.explode("probe_ids").alias("item_id"),
+            F.col("_p.probe_ids").alias("item_id"),
             F.lit(0).cast("long").alias("n_closer"),
             F.lit(None).cast("double").alias("min_other"),
+            F.col("_p.probe_dist").alias("d"),
+            F.col("_p.probe_weight").cast("long").alias("weight"),
         )
     if len(parts) == 1:
         return parts[0].withColumn("min_other", F.nanvl("min_other", F.lit(None).cast("double")))
@@ -162,6 +171,8 @@ def closer_counts(
     return merged.groupBy("user_id", "item_id").agg(
         F.sum("n_closer").cast("long").alias("n_closer"),
         F.min(F.nanvl("min_other", F.lit(None).cast("double"))).alias("min_other"),
+        F.max("d").alias("d"),
+        F.max("weight").alias("weight"),
     )
 
 
