@@ -35,6 +35,7 @@ from orbitrec.llm.worker import map_batches
 
 _NAME_WORDS = 4
 _LETTERS = 0x10FFFF  # code points that an automaton's letters can take
+_NONE = np.iinfo(np.int64).max
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,41 +170,73 @@ def _confirmed(docs: DataFrame, window: int, bits: int, names: np.ndarray, width
 
 
 def _covered(words: Words, doc: np.ndarray, marks: pa.Table, window: int) -> np.ndarray:
-    """Which words of a shard lie in a phrase that an earlier document holds."""
+    """Which words of a shard lie in a phrase that an earlier document holds.
+
+    Each phrase is taken from one place in the shard. Cut at every ``block``-th
+    word, these places give blocks of which any window has a whole one. The
+    automaton finds the blocks everywhere, and each find lines up two places
+    whose windows around the block are then compared.
+    """
     covered = np.zeros(len(words.codes) + 1, np.int64)
     keys = np.frombuffer(b"".join(marks["keys"].to_pylist()), np.uint64)
     if not len(keys):
         return covered[:-1] > 0
-    first = np.concatenate([unpacked(f) for f in marks["firsts"].to_pylist()])
-    order = np.lexsort((first, keys))
-    keys, first = keys[order], first[order]
+    firsts = np.concatenate([unpacked(f) for f in marks["firsts"].to_pylist()])
+    order = np.lexsort((firsts, keys))
+    keys, firsts = keys[order], firsts[order]
     at, key, _ = _windows(words, window)
     place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-    hit = keys[place] == key
-    at, place = at[hit], place[hit]
-    _, one = np.unique(place, return_index=True)
-    at, first = at[one], first[place[one]]
-    # Letters for the words of phrases; all other words share letter 0.
+    hit = np.flatnonzero(keys[place] == key)
+    place, one = np.unique(place[hit], return_index=True)
+    if not len(one):
+        return covered[:-1] > 0
+    phrase = at[hit[one]]
+    # By place: the window's hash, and for a phrase the first document that has it.
+    hashes, first = np.zeros(len(covered), np.uint64), np.full(len(covered), _NONE)
+    hashes[at], first[phrase] = key, firsts[place]
+
+    block = (window + 1) // 2
+    starts = np.unique(-(-phrase // block)) * block
+    text = _spelled(words, starts, block)
+    blocks = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    numbers = np.array([_number(blocks, text[i : i + block]) for i in starts.tolist()])
+    order = np.argsort(numbers, kind="stable")
+    sources, counts = starts[order], np.bincount(numbers)
+    blocks.make_automaton()
+    found = np.array([x for x in blocks.iter(text)], np.int64).reshape(-1, 2)
+    number, here = found[:, 1], found[:, 0] - block + 1
+    sizes = counts[number]
+    here = np.repeat(here, sizes)
+    there = np.arange(len(here)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    there = sources[there + np.repeat((np.cumsum(counts) - counts)[number], sizes)]
+    owner = np.append(doc[words.owner()], 0)
+    for back in range(window - block + 1):
+        x, y = here - back, there - back
+        ok = (x >= 0) & (y >= 0)
+        x, y = x[ok], y[ok]
+        gone = np.unique(x[(hashes[x] == hashes[y]) & (first[y] < owner[x]) & (hashes[x] != 0)])
+        covered[gone] += 1
+        covered[gone + window] -= 1
+    return np.cumsum(covered)[:-1] > 0
+
+
+def _number(blocks: ahocorasick.Automaton, block: str) -> int:
+    """The number of a block in the automaton, which gets it if it is new."""
+    number = blocks.get(block, -1)
+    if number < 0:
+        number = len(blocks)
+        blocks.add_word(block, number)
+    return number
+
+
+def _spelled(words: Words, starts: np.ndarray, length: int) -> str:
+    """The shard's words with one letter for each that the blocks use, and one for all others."""
     letters = np.zeros(len(words.values), np.uint32)
-    used = np.unique(words.codes[(at[:, None] + np.arange(window)).ravel()])
+    used = np.unique(words.codes[(starts[:, None] + np.arange(length)).ravel()])
     if len(used) >= _LETTERS:
         raise ValueError("a shard has too many distinct words; use fewer documents per shard")
     letters[used] = np.arange(1, len(used) + 1)
-    spelled = letters[words.codes].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    phrases = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for i, f in zip(at.tolist(), first.tolist(), strict=True):
-        phrases.add_word(spelled[i : i + window], f)
-    if not len(phrases):
-        return covered[:-1] > 0
-    phrases.make_automaton()
-    starts = words.starts.tolist()
-    for d, i, j in zip(doc.tolist(), starts[:-1], starts[1:], strict=True):
-        ends = [i + end for end, f in phrases.iter(spelled[i:j]) if f < d]
-        if ends:
-            ends = np.array(ends) + 1
-            covered[ends - window] += 1
-            covered[ends] -= 1
-    return np.cumsum(covered)[:-1] > 0
+    return letters[words.codes].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
 
 def remove_repeated_passages(
