@@ -131,20 +131,24 @@ def _top_tree(sample: np.ndarray, depth: int) -> dict[int, tuple[np.uint64, int]
 
 
 def fingerprint_groups(
-    fingerprints: DataFrame, radius: int, shard_rows: int = 30_000, sample_rows: int = 8_192
+    fingerprints: DataFrame,
+    radius: int,
+    levels: int = 3,
+    shard_rows: int = 4_000_000,
+    sample_rows: int = 8_192,
 ) -> DataFrame:
     """``fingerprint, group`` for fingerprints linked to others within ``radius`` bits.
 
-    ``fingerprints`` has a bigint column ``fingerprint`` without repeats. The
+    ``fingerprints`` has a bigint column ``fingerprint`` without repeats. They are
+    split into ``2 ** levels`` shards, or more if one would exceed ``shard_rows``:
+    each level sends those near its boundary to both sides, so few are best. The
     splits between shards come from a sample of at most ``sample_rows``, which
     sets how even the shards are and no result.
     """
     n = fingerprints.count()
-    depth = max(0, math.ceil(math.log2(max(1, n) / shard_rows)))
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(sample_rows) if depth else None
-    tree = _top_tree(
-        np.array([r[0] for r in sample.collect()] if depth else [], np.int64).view(np.uint64), depth
-    )
+    depth = max(levels, math.ceil(math.log2(max(1, n) / shard_rows)))
+    sample = fingerprints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()
+    tree = _top_tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), depth)
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         points = batch.column(0).to_numpy().view(np.uint64)
@@ -173,7 +177,7 @@ def fingerprint_groups(
         .groupBy("shard")
         .applyInArrow(link, "a bigint, b bigint")
     )
-    return connected_components(links).withColumnsRenamed({"node": "fingerprint", "component": "group"})
+    return connected_components(cut_lineage(links, "links")).withColumnsRenamed({"node": "fingerprint", "component": "group"})
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
