@@ -24,7 +24,7 @@ from orbitrec.llm.worker import gathered, kept, map_batches
 
 _SPACE = "▁"
 _NEVER = np.int64(2**40)
-_LETTERS_AT_ONCE = 1_000_000
+_LETTERS_AT_ONCE = 500_000
 # No piece has a space after another character, so texts fall apart there.
 _WORD = re.compile(r" *[^ ]+| +")
 
@@ -203,7 +203,7 @@ class PieceEncoder:
     """
 
     path: str
-    max_words: int = 600_000
+    max_words: int = 500_000
 
     def vocabulary(self) -> Vocabulary:
         return kept(("pieces", self.path), lambda: Vocabulary.load(self.path))
@@ -239,16 +239,26 @@ class PieceEncoder:
         bounds = words.offsets.to_numpy()
         return ids, np.append(0, ends)[bounds - bounds[0]]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """Texts of lists of ids; a null list gives an empty text."""
         vocabulary = self.vocabulary()
-        first, pieces = vocabulary.bytes_from, vocabulary.pieces
-        text = "".join(map(pieces.__getitem__, ids))
-        if any(first <= i < first + 256 for i in ids):
-            raw = b"".join(
-                bytes([i - first]) if first <= i < first + 256 else pieces[i].encode() for i in ids
-            )
-            text = raw.decode("utf-8", "replace")
-        return text.replace(_SPACE, " ").removeprefix(" ")
+        first = vocabulary.bytes_from
+        ids = pc.fill_null(ids, pa.scalar([], ids.type))
+        flat, bounds = ids.flatten(), ids.offsets.to_numpy()
+        pieces = pa.array(vocabulary.pieces).take(flat)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), pieces), "")
+        spelled = np.flatnonzero((flat.to_numpy() >= first) & (flat.to_numpy() < first + 256))
+        if len(spelled):  # bytes of letters without a piece
+            out = texts.to_pylist()
+            for i in np.unique(np.searchsorted(bounds - bounds[0], spelled, "right") - 1).tolist():
+                raw = b"".join(
+                    bytes([k - first]) if first <= k < first + 256 else vocabulary.pieces[k].encode()
+                    for k in ids[i].as_py()
+                )
+                out[i] = raw.decode("utf-8", "replace")
+            texts = pa.array(out, pa.string())
+        texts = pc.replace_substring(texts, _SPACE, " ")
+        return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
 
 
 def encode_pieces(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
@@ -274,8 +284,8 @@ def decode_pieces(encoded: DataFrame, encoder: PieceEncoder) -> DataFrame:
     at = kept_columns.index("ids")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [encoder.decode(ids or []) for ids in batch.column(at).to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept_columns, "decoded"])
+        texts = encoder.decode(batch.column(at))
+        return pa.RecordBatch.from_arrays([*batch.columns, texts], [*kept_columns, "decoded"])
 
     fields = encoded.select(kept_columns).schema
     return map_batches(encoded.select(kept_columns), run, fields.add("decoded", "string"))
