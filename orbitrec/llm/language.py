@@ -114,12 +114,14 @@ class LanguageModel:
         for i in range(0, len(words), _WORDS_AT_ONCE):
             parts = [(k, p) for k, w in enumerate(words[i : i + _WORDS_AT_ONCE], i) for p in _parts(w)]
             if parts:
-                of, text = np.array([k for k, _ in parts]), [p for _, p in parts]
-                lattice = _Lattice.of(text, index, longest)
+                of, text = np.array([k for k, _ in parts]), {p: None for _, p in parts}
+                lattice = _Lattice.of(list(text), index, longest)
                 whole = lattice.forward(self.weights)[lattice.lengths, np.arange(len(text))]
                 logs = np.log(whole) - lattice.lengths[:, None] * np.log(_SCALE)
+                place = dict(zip(text, range(len(text)), strict=True))
+                rows = np.column_stack([logs, lattice.lengths])[[place[p] for _, p in parts]]
                 first = np.flatnonzero(np.diff(of, prepend=-1))
-                out[of[first]] = np.add.reduceat(np.column_stack([logs, lattice.lengths]), first)
+                out[of[first]] = np.add.reduceat(rows, first)
         return out
 
     def text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
