@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orbitrec.functions.randomness import u01
 from orbitrec.operators.indexing import dense_index
+from orbitrec.session import cut_lineage
 
 # Occurrences of one pair are generated in chunks of this many, and the chunks
 # are spread over tasks before being expanded, so a pair holding a large share
@@ -42,10 +43,12 @@ def filter_min_support(interactions: DataFrame, min_user: int = 10, min_item: in
     """Rows whose user and item both have enough support in the unfiltered input.
 
     Both counts are taken once on the input, so this is one pass, not a
-    k-core: survivors may fall below a threshold afterwards and are kept.
+    k-core: survivors may fall below a threshold afterwards and are kept. The
+    ids that qualify are written first: Spark can split a hot user or item in a
+    join with a stored table, but not in one with an aggregate.
     """
-    users = active_users(interactions, min_user).select("user_id")
-    items = popular_items(interactions, min_item).select("item_id")
+    users = cut_lineage(active_users(interactions, min_user).select("user_id"), "active-users")
+    items = cut_lineage(popular_items(interactions, min_item).select("item_id"), "popular-items")
     return interactions.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi").select(
         "user_id", "item_id"
     )
@@ -55,14 +58,17 @@ def support_report(
     interactions: DataFrame, min_user: int = 10, min_item: int = 10, n_null_rows=None
 ) -> DataFrame:
     """One row: qualifying users and items, rows before and after the filter."""
-    users = interactions.groupBy("user_id").agg(F.count("*").alias("n"))
-    items = interactions.groupBy("item_id").agg(F.count("*").alias("n"))
-    n_users = users.agg(F.count_if(F.col("n") >= min_user).cast("bigint").alias("n_users"))
-    n_items = items.agg(F.count_if(F.col("n") >= min_item).cast("bigint").alias("n_items"))
-    before = interactions.agg(F.count("*").alias("n_rows_before"))
-    after = filter_min_support(interactions, min_user, min_item).agg(
-        F.count("*").alias("n_rows_after")
+    # The log is read once; all else comes from its far fewer pairs.
+    pairs = cut_lineage(pair_counts(interactions), "pairs")
+    users = cut_lineage(pairs.groupBy("user_id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_user), "users")
+    items = cut_lineage(pairs.groupBy("item_id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_item), "items")
+    n_users = users.agg(F.count("*").alias("n_users"))
+    n_items = items.agg(F.count("*").alias("n_items"))
+    before = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows_before"))
+    kept = pairs.join(users.select("user_id"), "user_id", "left_semi").join(
+        items.select("item_id"), "item_id", "left_semi"
     )
+    after = kept.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows_after"))
     # Each side is a one-row aggregate, so the cross joins stay one row.
     report = n_users.crossJoin(n_items).crossJoin(before).crossJoin(after)
     if n_null_rows is not None:
@@ -135,11 +141,9 @@ def split_pair_counts(
     )
 
 
-def expand_pairs(pairs: DataFrame, count_col: str) -> DataFrame:
-    """Rows ``(user_id, item_id)`` repeated ``count_col`` times."""
-    return pairs.where(F.col(count_col) > 0).select(
-        "user_id", "item_id", F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int"))).alias("_r")
-    ).drop("_r")
+def expand_pairs(pairs: DataFrame) -> DataFrame:
+    """Rows ``(user_id, item_id)`` repeated ``n`` times, however large ``n`` is."""
+    return _occurrences(pairs.where(F.col("n") > 0)).select("user_id", "item_id")
 
 
 def item_catalog(train_pairs: DataFrame, item_col: str = "item_id", index_col: str = "item_idx") -> DataFrame:

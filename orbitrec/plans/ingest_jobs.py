@@ -35,8 +35,9 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str, strict: boo
         if bad:
             raise ValueError(f"malformed usage line {bad[0]['file_name']}:{bad[0]['line_no']} ({bad[0]['reason']})")
     text.malformed_lines(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
-    text.valid_lines(parsed).write.mode("overwrite").parquet(f"{output}/parsed")
-    valid = spark.read.parquet(f"{output}/parsed")
+    valid = text.valid_lines(parsed)
+    valid.write.mode("overwrite").parquet(f"{output}/parsed")
+    valid = spark.read.schema(valid.schema).parquet(f"{output}/parsed")
     storage.save_interactions(valid.withColumnRenamed("app_id", "item_id"), f"{output}/interactions")
     return valid.select(*text.PARSED_COLUMNS)
 

@@ -111,10 +111,7 @@ def prepare_holdout(
     train = saved.where(F.col("n_train") > 0).select("user_id", "item_id", F.col("n_train").alias("n"))
     train.write.mode("overwrite").parquet(f"{output}/train_pairs")
     train = spark.read.schema("user_id bigint, item_id bigint, n bigint").parquet(f"{output}/train_pairs")
-    snapshot = train.select(
-        "user_id", "item_id", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_r")
-    ).drop("_r")
-    storage.save_interactions(snapshot, f"{output}/train_snapshot")
+    storage.save_interactions(P.expand_pairs(train), f"{output}/train_snapshot")
     catalog = train.select("item_id").distinct()
     holdout = P.build_holdout(saved, catalog, cold_items)
     storage.save_holdout(holdout, f"{output}/holdout")

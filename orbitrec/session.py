@@ -2,13 +2,11 @@
 
 Jobs that write intermediate tables (checkpoints, snapshots, stream state) put
 them under the folder named by ``spark.checkpoint.dir``. On a cluster that
-setting must point at storage every executor can reach; nothing here falls
-back to a machine-local folder.
+setting must point at storage every executor can reach.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, from the session.
 
-    A cluster session must name it in ``spark.checkpoint.dir``. A local
-    session without one (a single machine, where every task sees the same
-    disk) gets a fresh temporary folder, set once on the session.
+    It is what ``spark.checkpoint.dir`` names. A session without that setting
+    gets a fresh folder under ``/tmp`` of the default file system, which every
+    executor reaches: the cluster's own, or the disk of a single machine.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orbitrec-"))
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"/tmp/orbitrec-{uuid.uuid4().hex[:12]}")
+        sc.setCheckpointDir(path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString())
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 

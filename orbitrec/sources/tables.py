@@ -42,9 +42,12 @@ def events_interactions(events: DataFrame) -> DataFrame:
     Rows whose props is null, not a JSON object or has no 64-bit integer
     ``k``, and rows without a user, are left out. Repeats are kept.
     """
-    parsed = F.from_json(F.col("props"), "k bigint", {"mode": "PERMISSIVE"})
+    # Within brackets, anything after the object makes the whole text invalid.
+    parsed = F.from_json(
+        F.concat(F.lit("["), F.col("props"), F.lit("]")), "array<struct<k: bigint>>", {"allowSingleQuotes": "false"}
+    )
     return (
-        events.select("user_id", parsed.getField("k").alias("item_id"))
+        events.select("user_id", F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["k"]).alias("item_id"))
         .where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
         .select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"))
     )

@@ -18,6 +18,8 @@ from orbitrec.operators import evaluate as E
 from orbitrec.operators import factors as FA
 from orbitrec.operators import prepare as P
 from orbitrec.operators import training as T
+from orbitrec.sources.storage import load_interactions, save_interactions
+from orbitrec.sources.tables import events_interactions
 from orbitrec.sources.text import read_text_interactions
 
 
@@ -219,3 +221,25 @@ def test_gradients_match_finite_differences(spark, plane):
     ig = {r["id"]: r["grad"] for r in T.item_gradients(spark.createDataFrame([weighted]), 2).collect()}
     assert ig[12] == pytest.approx(numeric(lambda x: loss(w, x, vec[j]), vec[12]), abs=1e-6)
     assert ig[j] == pytest.approx(numeric(lambda x: loss(w, vec[12], x), vec[j]), abs=1e-6)
+
+
+def test_event_props_must_be_one_json_object(spark):
+    props = ['{"k": 5}', '{"k": 5} junk', "{'k': 5}", '[{"k": 5}]', '{"k": 5}, {"k": 6}', "", None]
+    events = spark.createDataFrame([(i, p) for i, p in enumerate(props)], "user_id bigint, props string")
+    assert [tuple(r) for r in events_interactions(events).collect()] == [(0, 5)]
+
+
+def test_snapshot_names_the_item_as_asked(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2), (1, 2)], "user_id bigint, item_id bigint")
+    save_interactions(rows, str(tmp_path / "apps"))
+    assert spark.read.parquet(str(tmp_path / "apps")).columns == ["user_id", "app_id"]
+    assert [tuple(r) for r in load_interactions(spark, str(tmp_path / "apps")).collect()] == [(1, 2), (1, 2)]
+
+
+def test_support_filter_with_a_hot_user_and_pair(spark):
+    hot = spark.range(5000).selectExpr("1L as user_id", "if(id < 4000, 7L, id) as item_id")
+    rows = hot.union(spark.range(12).selectExpr("2L", "7L"))
+    kept = P.filter_min_support(rows)
+    assert kept.count() == 4012
+    report = P.support_report(rows).first()
+    assert (report.n_users, report.n_items, report.n_rows_before, report.n_rows_after) == (2, 1, 5012, 4012)
