@@ -83,11 +83,16 @@ def score_triplets(
     hn = items.select(F.col("id").alias("neg_id"), F.col("features").alias("_hn"))
     if dropout > 0:
         # The masks are drawn into their own columns before the joins, so each
-        # mask coordinate is hashed once per row rather than once per use.
-        pos_mask = [sql_keep_mask(dropout, int(seed), "dropout_pos", *keys, str(k)) for k in range(rank)]
-        neg_mask = [sql_keep_mask(dropout, int(seed), "dropout_neg", *keys, "slot", str(k)) for k in range(rank)]
+        # mask coordinate is hashed once per row rather than once per use. One
+        # lambda over the coordinates keeps the generated code of a row small;
+        # unrolled, it is too long for the JVM to compile and runs interpreted.
+        pos_mask = sql_keep_mask(dropout, int(seed), "dropout_pos", *keys, "k")
+        neg_mask = sql_keep_mask(dropout, int(seed), "dropout_neg", *keys, "slot", "k")
+        coordinates = f"sequence(0, {int(rank) - 1})"
         candidates = candidates.select(
-            "*", F.expr(V.sql_array(pos_mask)).alias("_mp"), F.expr(V.sql_array(neg_mask)).alias("_mn")
+            "*",
+            F.expr(f"transform({coordinates}, k -> {pos_mask})").alias("_mp"),
+            F.expr(f"transform({coordinates}, k -> {neg_mask})").alias("_mn"),
         )
     joined = candidates.join(w, "user_id", "inner").join(hp, "item_id", "inner").join(hn, "neg_id", "inner")
     if dropout > 0:
@@ -181,6 +186,52 @@ def _sum_gradients(terms: DataFrame, rank: int) -> DataFrame:
     )
 
 
+def both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
+    """Two factor tables as one: ``(side, id, features, grad_sq_sum)``."""
+    columns = ("id", "features", "grad_sq_sum")
+    return users.select(F.lit("user").alias("side"), *columns).unionByName(
+        items.select(F.lit("item").alias("side"), *columns)
+    )
+
+
+def gradient_terms(weighted: DataFrame, rank: int) -> DataFrame:
+    """Every sample's three gradients ``(side, id, g)``: user, positive, hardest negative."""
+    user = V.sql_array([f"(2.0D * weight * (f_pos[{k}] - f_neg[{k}]))" for k in range(rank)])
+    pos = V.sql_array([f"(-(2.0D * weight) * f_pos[{k}])" for k in range(rank)])
+    neg = V.sql_array([f"(2.0D * weight * f_neg[{k}])" for k in range(rank)])
+    terms = ", ".join(
+        f"named_struct('side', '{side}', 'id', {entity}, 'g', {g})"
+        for side, entity, g in (("user", "user_id", user), ("item", "item_id", pos), ("item", "neg_id", neg))
+    )
+    return weighted.select(F.explode(F.expr(f"array({terms})")).alias("_t")).select("_t.*")
+
+
+def updated_rows(
+    state: DataFrame, terms: DataFrame, rank: int, learning_rate: float, max_sq_norm: float
+) -> DataFrame:
+    """``state`` ``(side, id, features, grad_sq_sum)`` after the gradients ``terms``.
+
+    State and gradients meet in one aggregate, with a single shuffle and no
+    join. Rows with a gradient take an AdaGrad step; those and all users are
+    projected into the ball. Ids are unique within a side of ``state``, and it
+    holds every id of ``terms``.
+    """
+    rows = state.select("side", "id", "features", "grad_sq_sum").unionByName(terms, allowMissingColumns=True)
+    summed = rows.groupBy("side", "id").agg(
+        F.any_value("features", True).alias("features"),
+        F.max("grad_sq_sum").alias("grad_sq_sum"),
+        F.expr(V.sql_array([f"coalesce(sum(g[{k}]), 0.0D)" for k in range(rank)])).alias("grad"),
+        F.count("g").alias("n_terms"),
+    )
+    moved = adagrad_update(
+        summed.withColumn("_before", F.col("features")), rank, learning_rate, max_sq_norm
+    )
+    kept = (F.col("n_terms") == 0) & (F.col("side") == "item")
+    return moved.select(
+        "side", "id", F.when(kept, F.col("_before")).otherwise(F.col("features")).alias("features"), "grad_sq_sum"
+    )
+
+
 def accumulate_gradients(state: DataFrame, gradients: DataFrame, rank: int) -> DataFrame:
     """``grad_sq_sum += |g|^2`` for entities with a gradient; others keep theirs."""
     g = gradients.select("id", V.sq_norm("grad", rank).alias("_gsq"))
@@ -204,7 +255,7 @@ def adagrad_update(
     )
     moved = V.sql_array([f"(features[{k}] - {eta} * grad[{k}] / sqrt(grad_sq_sum))" for k in range(rank)])
     moved_df = step.select(
-        *rest, "grad_sq_sum", F.expr(f"CASE WHEN grad_sq_sum = 0 THEN features ELSE {moved} END").alias("_v")
+        *rest, "grad_sq_sum", F.expr(f"CASE WHEN {V.sql_sq_norm('grad', rank)} = 0 THEN features ELSE {moved} END").alias("_v")
     ).select(*rest, "grad_sq_sum", "_v", F.expr(V.sql_sq_norm("_v", rank)).alias("_sq"))
     return moved_df.select(
         *rest, V.clip_to_ball("_v", "_sq", max_sq_norm, rank).alias("features"), "grad_sq_sum"

@@ -8,6 +8,8 @@ setting must point at storage every executor can reach.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +67,19 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def written_path(df: DataFrame) -> str | None:
     """The folder a DataFrame read back by ``cut_lineage`` was written to."""
     return getattr(df, "_orbitrec_folder", None)
+
+
+@contextmanager
+def compilable_methods(spark: SparkSession) -> Iterator[None]:
+    """Keep generated methods within the 8,000 bytes that the JVM compiles.
+
+    Long vector expressions otherwise end up in methods that run interpreted,
+    at about half the speed. The session's own setting returns afterwards.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -95,15 +95,71 @@ def test_empty_training_input_is_rejected(spark):
         fit(spark, empty, SETTINGS)
 
 
-def test_state_plans_do_not_grow(spark, clusters):
-    """Each step's delta is read back from storage, so its plan stays a scan."""
+def test_step_plans_do_not_grow(spark, clusters, monkeypatch):
+    """Each step's working table is read back from storage, so its plan stays a scan."""
     from orbitrec.plans import trainer
 
-    train, _ = clusters
-    index = trainer.build_sampling_index(train, "n")
-    state = trainer.initial_state(spark, index, SETTINGS)
-    sizes = []
-    for step in range(3):
-        state = trainer.train_step(spark, index, state, SETTINGS, step)
-        sizes.append(len(state.delta._jdf.queryExecution().analyzed().toString().splitlines()))
-    assert sizes[0] == sizes[1] == sizes[2]
+    sizes, step = [], trainer.train_step
+
+    def measured(work, *args):
+        after = step(work, *args)
+        sizes.append(len(after._jdf.queryExecution().analyzed().toString().splitlines()))
+        return after
+
+    monkeypatch.setattr(trainer, "train_step", measured)
+    fit(spark, clusters[0], SETTINGS, stop_after_epochs=1)
+    assert len(sizes) == SETTINGS.steps_per_epoch and len(set(sizes)) == 1
+
+
+def test_combined_update_equals_separate_sides(spark):
+    """One aggregate over both sides gives what gradients, AdaGrad and projection give per side."""
+    from orbitrec.operators import training as T
+
+    table = "id bigint, features array<double>, grad_sq_sum double"
+    users = spark.createDataFrame([(1, [0.9, 0.1], 0.0), (2, [3.0, 4.0], 2.0), (3, [0.2, 0.2], 0.5)], table)
+    items = spark.createDataFrame([(1, [0.5, 0.5], 1.0), (2, [0.1, 0.3], 0.0), (3, [3.0, 4.0], 0.0)], table)
+    weighted = spark.createDataFrame(
+        [(1, 1, 2, 1.5, [0.4, -0.4], [0.8, -0.2]), (1, 2, 1, 2.0, [0.1, 0.2], [0.3, 0.3]),
+         (3, 1, 1, 1.0, [0.2, 0.1], [0.2, 0.1])],
+        "user_id bigint, item_id bigint, neg_id bigint, weight double, f_pos array<double>, f_neg array<double>",
+    )
+    combined = T.updated_rows(T.both_sides(users, items), T.gradient_terms(weighted, 2), 2, 0.05, 1.0)
+    apart = T.both_sides(
+        T.step_state(users, T.user_gradients(weighted, 2), 2, 0.05, 1.0, True),
+        T.step_state(items, T.item_gradients(weighted, 2), 2, 0.05, 1.0, False),
+    )
+    found, expected = ({(r["side"], r["id"]): r for r in df.collect()} for df in (combined, apart))
+    assert found.keys() == expected.keys() and len(found) == 6
+    for key, row in expected.items():
+        assert found[key]["features"] == pytest.approx(row["features"], abs=1e-12)
+        assert found[key]["grad_sq_sum"] == pytest.approx(row["grad_sq_sum"], abs=1e-12)
+
+
+def test_jobs_stop_and_go_on(spark, data_dir):
+    """A training job stopped after an epoch and called again has the whole learning curve."""
+    from orbitrec.plans import inputs, training_jobs
+    from orbitrec.sources import storage
+
+    tables = f"{data_dir}/sf0.001"
+    small = replace(SETTINGS, epochs=2, steps_per_epoch=2)
+    straight = training_jobs.training_history_job(spark, tables, small).orderBy("epoch").collect()
+    folder = tempfile.mkdtemp(prefix="run-")
+    training_jobs.train_model(spark, inputs.usage(spark, tables), folder, small, stop_after_epochs=1)
+    resumed = training_jobs.training_history_job(spark, tables, small, folder).orderBy("epoch").collect()
+    assert [r["epoch"] for r in resumed] == [r["epoch"] for r in straight] == [0, 1]
+    for a, b in zip(resumed, straight):
+        assert tuple(a) == pytest.approx(tuple(b), abs=1e-9)
+    assert storage.load_model(spark, f"{folder}/model").settings.first()["epochs_done"] == 2
+
+
+def test_experiment_reports_every_fold(spark, data_dir):
+    from orbitrec.plans import training_jobs
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    small = replace(SETTINGS, epochs=1, steps_per_epoch=2)
+    rows = training_jobs.metric_experiment_job(spark, f"{data_dir}/sf0.001", 2, small, folder).collect()
+    assert [r["fold"] for r in rows] == [0, 1]
+    for r in rows:
+        assert r["n_holdout_users"] == spark.read.parquet(f"{folder}/fold-{r['fold']}/holdout").count()
+        assert 0 < r["initial_score"] <= 1 and 0 < r["holdout_score"] <= 1
+        assert spark.read.parquet(f"{folder}/fold-{r['fold']}/model/users").count() > 0
