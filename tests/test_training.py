@@ -163,3 +163,16 @@ def test_experiment_reports_every_fold(spark, data_dir):
         assert r["n_holdout_users"] == spark.read.parquet(f"{folder}/fold-{r['fold']}/holdout").count()
         assert 0 < r["initial_score"] <= 1 and 0 < r["holdout_score"] <= 1
         assert spark.read.parquet(f"{folder}/fold-{r['fold']}/model/users").count() > 0
+
+
+def test_purchases_job_reports_its_own_holdout(spark, data_dir):
+    from orbitrec.plans import training_jobs
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    small = replace(SETTINGS, epochs=1, steps_per_epoch=2)
+    row = training_jobs.purchases_train_job(spark, f"{data_dir}/sf0.01", small, folder).first()
+    assert row["n_holdout_users"] == spark.read.parquet(f"{folder}/holdout").count() > 0
+    assert row["n_users"] == spark.read.parquet(f"{folder}/model/users").count()
+    assert row["n_items"] == spark.read.parquet(f"{folder}/model/items").count()
+    assert row["train_loss"] < row["initial_train_loss"]
+    assert 0 < row["initial_score"] <= 1 and 0 < row["holdout_score"] <= 1
