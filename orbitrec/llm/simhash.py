@@ -79,7 +79,11 @@ def _sides(points: np.ndarray, vantage: np.uint64, middle: int, radius: int) ->
 
 
 def _leaf_links(points: np.ndarray, queries: np.ndarray, radius: int) -> list[np.ndarray]:
-    """Links that join whatever lies within ``radius``, at most one per fingerprint."""
+    """Links that join whatever lies within ``radius``.
+
+    There is one per fingerprint, and one for each group that a later block of
+    queries finds to belong to another.
+    """
     links, step = [], max(1, _BLOCK // len(points))
     group = np.arange(len(points))
     for i in range(0, len(queries), step):
@@ -89,6 +93,7 @@ def _leaf_links(points: np.ndarray, queries: np.ndarray, radius: int) -> list[np
         block, near = block[some], near[some]
         if not len(block):
             continue
+        before = group
         while True:  # points that share a query take the least group among them
             least = np.where(near, group, len(points)).min(axis=1)
             joined = np.minimum(group, np.where(near, least[:, None], len(points)).min(axis=0))
@@ -97,6 +102,8 @@ def _leaf_links(points: np.ndarray, queries: np.ndarray, radius: int) -> list[np
                 break
             group = joined
         links.append(np.stack([block, points[least]], axis=1))
+        moved = before != group  # the rest of their old group comes along
+        links.append(np.stack([points[before[moved]], points[group[moved]]], axis=1))
     links.append(np.stack([points, points[group]], axis=1))
     return links
 

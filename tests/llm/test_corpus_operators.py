@@ -89,6 +89,14 @@ def test_tree_links_connect_all_near_fingerprints():
     assert groups(near_links(points, points, 4)) == groups(points[np.argwhere(near)])
 
 
+def test_groups_stay_whole_when_looked_up_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("orbitrec.llm.simhash._BLOCK", 1)  # one query at a time
+    chain = np.array([0xFFFFFF, 0x0, 0xFFF, 0xFF, 0xFFFF, 0xF, 0xFFFFF], np.uint64)
+    links = spark.createDataFrame(near_links(chain, chain, 4).astype(np.int64).tolist(), "a bigint, b bigint")
+    found = {(r["node"], r["component"]) for r in connected_components(links).collect()}
+    assert found == {(int(x), 0) for x in chain}
+
+
 def test_near_duplicates_link_equal_and_wordless_texts(docs):
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert len(found) == len(_texts(1))
