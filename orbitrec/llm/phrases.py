@@ -174,8 +174,9 @@ def _covered(words: Words, doc: np.ndarray, marks: pa.Table, window: int) -> np.
 
     Each phrase is taken from one place in the shard. Cut at every ``block``-th
     word, these places give blocks of which any window has a whole one. The
-    automaton finds the blocks everywhere, and each find lines up two places
-    whose windows around the block are then compared.
+    automaton finds the blocks everywhere, and the windows around each find are
+    looked up among the phrases: the work grows with the words, however often a
+    block recurs.
     """
     covered = np.zeros(len(words.codes) + 1, np.int64)
     keys = np.frombuffer(b"".join(marks["keys"].to_pylist()), np.uint64)
@@ -187,48 +188,30 @@ def _covered(words: Words, doc: np.ndarray, marks: pa.Table, window: int) -> np.
     at, key, _ = _windows(words, window)
     place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
     hit = np.flatnonzero(keys[place] == key)
-    place, one = np.unique(place[hit], return_index=True)
-    if not len(one):
+    if not len(hit):
         return covered[:-1] > 0
-    phrase = at[hit[one]]
-    # By place: the window's hash, and for a phrase the first document that has it.
-    hashes, first = np.zeros(len(covered), np.uint64), np.full(len(covered), _NONE)
-    hashes[at], first[phrase] = key, firsts[place]
+    phrase = at[hit[np.unique(place[hit], return_index=True)[1]]]
+    # By place: the first document that has the window, if it is a phrase.
+    first = np.full(len(covered), _NONE)
+    first[at[hit]] = firsts[place[hit]]
 
     block = (window + 1) // 2
     starts = np.unique(-(-phrase // block)) * block
     text = _spelled(words, starts, block)
-    blocks = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    numbers = np.array([_number(blocks, text[i : i + block]) for i in starts.tolist()])
-    order = np.argsort(numbers, kind="stable")
-    sources, counts = starts[order], np.bincount(numbers)
+    blocks = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for i in starts.tolist():
+        blocks.add_word(text[i : i + block])
     blocks.make_automaton()
-    found = np.array([x for x in blocks.iter(text)], np.int64).reshape(-1, 2)
-    number, here = found[:, 1], found[:, 0] - block + 1
-    sizes = counts[number]
-    here = np.repeat(here, sizes)
-    there = np.arange(len(here)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    there = sources[there + np.repeat((np.cumsum(counts) - counts)[number], sizes)]
+    here = np.fromiter((end for end, _ in blocks.iter(text)), np.int64) - block + 1
     owner = np.append(doc[words.owner()], 0)
     for back in range(window - block + 1):
-        x, y = here - back, there - back
-        ok = (x >= 0) & (y >= 0)
-        x, y = x[ok], y[ok]
-        gone = np.unique(x[(hashes[x] == hashes[y]) & (first[y] < owner[x]) & (hashes[x] != 0)])
+        x = here[here >= back] - back
+        gone = x[first[x] < owner[x]]
         covered[gone] += 1
         covered[gone + window] -= 1
     return np.cumsum(covered)[:-1] > 0
 
 
-def _number(blocks: ahocorasick.Automaton, block: str) -> int:
-    """The number of a block in the automaton, which gets it if it is new."""
-    number = blocks.get(block, -1)
-    if number < 0:
-        number = len(blocks)
-        blocks.add_word(block, number)
-    return number
-
-
 def _spelled(words: Words, starts: np.ndarray, length: int) -> str:
     """The shard's words with one letter for each that the blocks use, and one for all others."""
     letters = np.zeros(len(words.values), np.uint32)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from orbitrec.llm.fingerprints import likeness, with_fingerprint, with_next
 from orbitrec.llm.language import identify_language, train_language_model, vocabulary_pieces
 from orbitrec.llm.neighbours import nearest_vectors
 from orbitrec.llm.packing import Capacity, best_fit, pack, sequences, token_pieces
-from orbitrec.llm.phrases import remove_repeated_passages
+from orbitrec.llm.phrases import _covered, _windows, remove_repeated_passages
 from orbitrec.llm.piece_ids import PieceEncoder
 from orbitrec.llm.secret_spans import base62_checksum, find_secrets, mask_secrets, secret_spans
 from orbitrec.llm.simhash import near_duplicates, near_links
 from orbitrec.llm.token_files import TokenFile, read_token_files, write_token_files
 from orbitrec.llm.token_ids import WordEncoder
+from orbitrec.llm.words import Words, packed
 
 SCHEMA = "doc_id bigint, text string, kept_text string, shard string"  # the last two clash with inner names
 VOCABULARIES = os.environ.get("TOKENIZER_DIR", "")
@@ -67,6 +69,21 @@ def test_repeated_passages_match_brute_force(docs):
     assert any(n for _, n, _ in expected.values()) and {r.shard for r in found} == {"other"}
 
 
+def test_memory_for_passages_grows_with_the_words():
+    # Made-up log lines: the same nine words between values that change.
+    lines = " ".join(f"{i} is what the sensor at the gate has read" for i in range(5000))
+    words = Words.of(pa.array([lines, lines]))
+    _, keys, _ = _windows(words, 13)
+    keys = np.unique(keys)
+    marks = pa.table({"keys": [keys.tobytes()], "firsts": [packed(np.zeros(len(keys), np.int64))]})
+    tracemalloc.start()
+    gone = _covered(words, np.array([0, 1]), marks, 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not gone[: len(gone) // 2].any() and gone[len(gone) // 2 :].all()
+    assert peak < 1000 * len(gone)
+
+
 def test_tree_links_connect_all_near_fingerprints():
     rng = np.random.default_rng(4)
     points = rng.integers(0, 2**63, 800).astype(np.uint64)
