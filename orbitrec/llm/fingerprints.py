@@ -11,11 +11,10 @@ Everything here is built-in column functions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitrec.llm.id_ranges import range_number, range_starts
 from orbitrec.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -102,9 +101,8 @@ def with_next(rows: DataFrame, columns: dict[str, str], block_rows: int = 1024)
     it, so that no task orders the whole table. Rows without an id are left out.
     """
     rows = rows.where("doc_id is not null")
-    n, low, high = rows.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(block_rows, math.ceil((high - low + 1) / n * block_rows)) if n else block_rows
-    block = F.expr(f"(doc_id - pmod(doc_id, {width}L)) div {width}L")
+    high = rows.agg(F.max("doc_id")).first()[0]
+    block = range_number(range_starts(rows, block_rows))
     # One short row for each block: the first id of the block after it.
     after = F.lead("first", 1, high).over(Window.orderBy(F.desc("block")))
     firsts = rows.groupBy(block.alias("block")).agg(F.max("doc_id").alias("first"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orbitrec.llm.id_ranges import range_number, range_starts
 from orbitrec.llm.words import Words, packed, run_hashes, unpacked
 from orbitrec.llm.worker import map_batches
 
@@ -101,9 +102,13 @@ def _recurring_names(docs: DataFrame, window: int, bits: int, table_bits: int) -
     return table
 
 
-def _confirmed(docs: DataFrame, window: int, bits: int, names: np.ndarray, width: int) -> DataFrame:
-    """For each shard of ``width`` ids, its windows that recur and their first documents."""
+def _confirmed(docs: DataFrame, window: int, bits: int, names: np.ndarray, starts: list[int]) -> DataFrame:
+    """For each shard, given by its first id, its windows that recur and their first documents."""
     table = docs.sparkSession.sparkContext.broadcast(names)
+    borders = np.array(starts[1:], np.int64)
+
+    def shards(doc: np.ndarray) -> np.ndarray:
+        return np.searchsorted(borders, doc, "right")
 
     def candidates(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         words = Words.of(batch.column(1))
@@ -117,10 +122,11 @@ def _confirmed(docs: DataFrame, window: int, bits: int, names: np.ndarray, width
         doc = batch.column(0).to_numpy()[words.owner()[at[recurs]]]
         order = np.lexsort((doc, key))
         key, doc = key[order], doc[order]
-        new = np.append(True, (key[1:] != key[:-1]) | (doc[1:] // width != doc[:-1] // width))
-        starts = np.flatnonzero(new)
-        last = doc[np.append(starts[1:], len(doc)) - 1]
-        key, doc = key[starts], doc[starts]
+        shard = shards(doc)
+        new = np.append(True, (key[1:] != key[:-1]) | (shard[1:] != shard[:-1]))
+        cuts = np.flatnonzero(new)
+        last = doc[np.append(cuts[1:], len(doc)) - 1]
+        key, doc = key[cuts], doc[cuts]
         more = last != doc  # further documents of the same shard hold it too
         rows = _slices(key, bits)
         return pa.RecordBatch.from_arrays(
@@ -148,7 +154,7 @@ def _confirmed(docs: DataFrame, window: int, bits: int, names: np.ndarray, width
         new = np.append(True, key[1:] != key[:-1])
         first = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
         wanted = (doc > first) | more
-        key, first, shard = key[wanted], first[wanted], doc[wanted] // width
+        key, first, shard = key[wanted], first[wanted], shards(doc[wanted])
         order = np.argsort(shard, kind="stable")
         key, first, shard = key[order], first[order], shard[order]
         cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(shard) else []
@@ -227,6 +233,7 @@ def remove_repeated_passages(
     window: int = 13,
     carry: tuple[str, ...] = (),
     shard_docs: int = 1024,
+    shard_bytes: int = 16 << 20,
     table_bits: int = 28,
 ) -> DataFrame:
     """Drop each word in a run of ``window`` words that starts in an earlier document.
@@ -242,11 +249,10 @@ def remove_repeated_passages(
         F.col("text"),
         *(F.col(c).alias(f"carried_{c}") for c in carry),
     ).where("doc_id is not null")
-    n, low, high = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(shard_docs, math.ceil((high - low + 1) / n * shard_docs)) if n else shard_docs
-    bits = max(4, math.ceil(math.log2(max(1, n / shard_docs))))
+    starts = range_starts(docs, shard_docs, "coalesce(octet_length(text), 0)", shard_bytes)
+    bits = max(4, math.ceil(math.log2(max(1, len(starts)))))
     names = _recurring_names(docs, window, bits, table_bits)
-    marks = _confirmed(docs, window, bits, names, width)
+    marks = _confirmed(docs, window, bits, names, starts)
 
     def locate(key: tuple, texts: pa.Table, marks: pa.Table) -> pa.Table:
         doc = texts["doc_id"].to_numpy()
@@ -269,7 +275,7 @@ def remove_repeated_passages(
     carried = docs.drop("doc_id", "text").schema
     found = T.StructType([*carried.fields, *(T.StructField(c, T.LongType()) for c in ("doc_id", "n_words", "n_removed"))])
     found = found.add("kept_text", "string")
-    shards = docs.withColumn("shard", F.expr(f"(doc_id - pmod(doc_id, {width}L)) div {width}L"))
+    shards = docs.withColumn("shard", range_number(starts).cast("bigint"))
     return (
         shards.groupBy("shard")
         .cogroup(marks.groupBy("shard"))

@@ -5,10 +5,12 @@ All texts, credentials and chat turns here are made up for the tests.
 
 from __future__ import annotations
 
+import bisect
 import os
 import random
 import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from orbitrec.llm.chat import maximal_conversations, render_chat
 from orbitrec.llm.components import connected_components
 from orbitrec.llm.fingerprints import likeness, with_fingerprint, with_next
+from orbitrec.llm.id_ranges import range_number, range_starts
 from orbitrec.llm.language import identify_language, train_language_model, vocabulary_pieces
 from orbitrec.llm.neighbours import nearest_vectors
 from orbitrec.llm.packing import Capacity, best_fit, pack, sequences, token_pieces
@@ -69,6 +72,26 @@ def test_repeated_passages_match_brute_force(docs):
     assert any(n for _, n, _ in expected.values()) and {r.shard for r in found} == {"other"}
 
 
+def test_id_ranges_are_even_for_distant_ids(spark):
+    ids = [*range(-50, 50), *range(10**12, 10**12 + 100), 2**63 - 1]
+    rows = spark.createDataFrame([(i, 900 if i == 7 else 1) for i in ids], "doc_id bigint, size int")
+    starts = range_starts(rows, 10, "size", 100)
+    found = [r.at for r in rows.orderBy("doc_id").select(range_number(starts).alias("at")).collect()]
+    assert found == [bisect.bisect(starts, i) - 1 for i in ids]
+    assert max(Counter(found).values()) <= 10 and len(starts) <= 24
+
+
+def test_passages_and_neighbours_of_distant_ids(docs):
+    far = docs.withColumn("doc_id", F.expr("if(doc_id < 60, doc_id, doc_id + 1000000000000000)"))
+    near, moved = (
+        {r.doc_id % 10**15: r.kept_text for r in remove_repeated_passages(d, shard_docs=16).collect()} for d in (docs, far)
+    )
+    assert near == moved
+    after = {r.doc_id: r.after for r in with_next(far.select("doc_id"), {"after": "doc_id"}, block_rows=16).collect()}
+    ids = sorted(after)
+    assert len(ids) == len(near) and [after[i] for i in ids] == [ids[-1], *ids[:-1]]
+
+
 def test_memory_for_passages_grows_with_the_words():
     # Made-up log lines: the same nine words between values that change.
     lines = " ".join(f"{i} is what the sensor at the gate has read" for i in range(5000))
