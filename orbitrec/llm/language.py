@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitrec.llm.words import Words
-from orbitrec.llm.worker import kept, map_batches
+from orbitrec.llm.worker import kept, map_batches, text_parts
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"  # how the vocabulary marks the beginning of a word
 _LONGEST = 40  # letters segmented as one; a longer run of letters is scored in such parts
 _SCALE = 16.0  # per letter, so that products stay within floating-point range
-_WORDS_AT_ONCE = 40_000
+_WORDS_AT_ONCE = 5_000
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -103,13 +103,13 @@ class LanguageModel:
     languages: list[str]
     pieces: list[str]
     weights: np.ndarray  # probability times _SCALE for each letter
-    max_words: int = 600_000
+    max_words: int = 300_000
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word by language, and its number of letters last."""
-        index = kept(("language pieces", self.name), lambda: {p: i for i, p in enumerate(self.pieces, 1)})
-        longest = kept(("longest piece", self.name), lambda: max(map(len, self.pieces), default=1))
+        index = kept(("language pieces",), lambda: {p: i for i, p in enumerate(self.pieces, 1)}, self.name)
+        longest = kept(("longest piece",), lambda: max(map(len, self.pieces), default=1), self.name)
         out = np.zeros((len(words), len(self.languages) + 1), np.float32)
         for i in range(0, len(words), _WORDS_AT_ONCE):
             parts = [(k, p) for k, w in enumerate(words[i : i + _WORDS_AT_ONCE], i) for p in _parts(w)]
@@ -127,7 +127,7 @@ class LanguageModel:
     def text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Share of each language in the total probability of each text, and its letters."""
         words = Words.of(texts)
-        known: dict[str, bytes] = kept(("language words", self.name), dict)
+        known: dict[str, bytes] = kept(("language words",), dict, self.name)
         new = [w for w in words.values if w not in known]
         rows = dict(zip(new, map(bytes, self.word_scores(new)), strict=True))
         table = b"".join([known[w] if w in known else rows[w] for w in words.values])
@@ -187,9 +187,9 @@ def train_language_model(
         sample.withColumn("model", F.lit(0))
         .groupBy("model")
         .applyInPandas(fit, "lang string, weights array<double>")
-        .orderBy("lang")
         .collect()
     )
+    models.sort(key=lambda m: m["lang"])
     if not models:
         raise ValueError("no labelled text to learn from")
     return LanguageModel([m["lang"] for m in models], pieces, np.array([m["weights"] for m in models]).T.copy())
@@ -216,6 +216,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         docs.select(F.col("doc_id").cast("bigint"), F.col("text")),
         run,
         "doc_id bigint, lang_pred string, score double",
+        text_parts,
     )
 
 
@@ -231,4 +232,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
         share, letters = model.text_scores(batch.column(at))
         return batch.filter(pa.array((letters > 0) & (share.max(axis=1) >= least_score)))
 
-    return map_batches(docs, run, docs.schema)
+    return map_batches(docs, run, docs.schema, text_parts)

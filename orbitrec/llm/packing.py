@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitrec.llm.token_ids import WordEncoder
-from orbitrec.llm.worker import map_batches
+from orbitrec.llm.worker import map_batches, text_parts
 from orbitrec.session import cut_lineage
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -120,7 +120,7 @@ def token_pieces(docs: DataFrame, encoder: WordEncoder, end_id: int, max_tokens:
             ["doc_id", "piece", "start", "length", "ids_crc32"],
         )
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text")), run, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text")), run, PIECES, text_parts)
 
 
 def pack(pieces: DataFrame, capacity: Capacity, group_pieces: int = 20_000) -> DataFrame:

@@ -12,6 +12,7 @@ it alone; so the path that remains is the library's own segmentation.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitrec.llm.worker import gathered, kept, map_batches
+from orbitrec.llm.worker import gathered, kept, map_batches, text_parts
 
 _SPACE = "▁"
 _NEVER = np.int64(2**40)
@@ -261,6 +262,11 @@ class PieceEncoder:
         return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    # Every part searches for the whole vocabulary, so parts are not too small.
+    return text_parts(batch, 12 << 20)
+
+
 def encode_pieces(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
     """``doc_id, ids`` for every row; a null or empty text has no ids."""
 
@@ -270,7 +276,7 @@ def encode_pieces(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
     return map_batches(
-        docs.select(F.col("doc_id").cast("bigint"), F.col("text")), run, "doc_id bigint, ids array<int>"
+        docs.select(F.col("doc_id").cast("bigint"), F.col("text")), run, "doc_id bigint, ids array<int>", _parts
     )
 
 
@@ -288,4 +294,4 @@ def decode_pieces(encoded: DataFrame, encoder: PieceEncoder) -> DataFrame:
         return pa.RecordBatch.from_arrays([*batch.columns, texts], [*kept_columns, "decoded"])
 
     fields = encoded.select(kept_columns).schema
-    return map_batches(encoded.select(kept_columns), run, fields.add("decoded", "string"))
+    return map_batches(encoded.select(kept_columns), run, fields.add("decoded", "string"), _parts)

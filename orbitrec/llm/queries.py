@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitrec.llm.alignment import Aligner, ByteTokenizer, PieceTokenizer, align_documents
 from orbitrec.llm.chat import maximal_conversations, render_chat
 from orbitrec.llm.fingerprints import likeness, spelled, with_fingerprint, with_next
 from orbitrec.llm.language import identify_language, train_language_model, vocabulary_pieces
@@ -22,6 +23,8 @@ from orbitrec.llm.secret_spans import secret_spans
 from orbitrec.llm.simhash import near_duplicates
 from orbitrec.llm.token_files import read_token_files, write_token_files
 from orbitrec.llm.token_ids import WordEncoder
+from orbitrec.llm.toxicity import score_toxicity, train_toxicity_model
+from orbitrec.llm.whitening import whiten
 from orbitrec.session import new_run_folder
 
 
@@ -136,3 +139,39 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render every conversation that no longer one begins with."""
     return render_chat(maximal_conversations(_table(spark, tables_dir, "conversations")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from four fifths of the labels."""
+    docs, held_out = _table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    found = score_toxicity(docs, train_toxicity_model(docs.where(~held_out), labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return found.select("doc_id", held_out.alias("held_out"), "score", predicted, "clauses")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a SentencePiece vocabulary in every document."""
+    aligner = Aligner(
+        ByteTokenizer(_vocabulary("byte_bpe_50k.json")), PieceTokenizer(_vocabulary("piece_bpe_32k.model"))
+    )
+    return align_documents(_table(spark, tables_dir, "documents"), aligner, digest=True).withColumnRenamed(
+        "groups", "groups_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten every usable embedding along the 16 widest directions, one row for each."""
+    found = whiten(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", components=16)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "axis")
+    # The exact sum has more digits than a bigint holds once there are some hundred million vectors.
+    deviation = F.expr("try_cast(deviation as bigint)").alias("deviation")
+    return found.select("vec_id", "n", deviation, "identity_error", each).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "axis.whitened",
+        "axis.explained",
+        "identity_error",
+    )
