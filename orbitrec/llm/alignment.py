@@ -26,27 +26,45 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitrec.llm.token_ids import WordEncoder
 from orbitrec.llm.worker import kept, text_parts
 from orbitrec.session import cut_lineage
 
 _SPACE = "▁"  # how a SentencePiece vocabulary writes a space
+# Where a byte-level vocabulary lets words begin.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BLOCK_BYTES = 2 << 20
 _PAIR = 1 << 32  # a pair of ids is first * _PAIR + second
 
 
+def _in_a_row(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    offsets = np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64))
+    return np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets
+
+
 @dataclass(frozen=True)
 class ByteTokenizer:
-    """Token ids by a byte-level BPE file of the ``tokenizers`` library."""
+    """Token ids by a byte-level BPE file of the ``tokenizers`` library.
+
+    Such a vocabulary numbers its tokens in the order of their merges, which is
+    all that the ``tiktoken`` library needs to find the same ids, at three times
+    the speed. The strings of special tokens are ordinary text.
+    """
 
     path: str
 
+    def _encoding(self):
+        import tiktoken
+
+        ranks = {token: i for i, token in enumerate(self.spelled().to_pylist()) if token}
+        return tiktoken.Encoding(self.path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the n + 1 offsets at which texts begin."""
-        return WordEncoder(self.path).encode(texts)
+        encoding = kept(("byte-level encoding", self.path), self._encoding)
+        return _in_a_row([encoding.encode_ordinary(t) for t in texts.to_pylist()])
 
     def spelled(self) -> pa.Array:
-        """The bytes of every token, by id."""
+        """The bytes of every token, by id; none for special tokens."""
         from tokenizers import Tokenizer
 
         # Byte-level vocabularies write printable bytes as themselves and the
@@ -54,10 +72,12 @@ class ByteTokenizer:
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
         others = sorted(set(range(256)) - set(plain))
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        vocabulary = Tokenizer.from_file(self.path).get_vocab()
-        found = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            found[i] = bytes(byte_of[c] for c in token)
+        tokenizer = Tokenizer.from_file(self.path)
+        special = tokenizer.get_added_tokens_decoder()
+        found = [b""] * tokenizer.get_vocab_size()
+        for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+            if not i in special:
+                found[i] = bytes(byte_of[c] for c in token)
         return pa.array(found, pa.binary())
 
 
@@ -78,9 +98,7 @@ class PieceTokenizer:
         The texts begin with a space, which the library is left to put there.
         """
         model = kept(("piece model", self.path), self._model)
-        ids = model.encode([t[1:] for t in texts.to_pylist()], num_threads=1)
-        offsets = np.append(0, np.cumsum([len(i) for i in ids]))
-        return np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets
+        return _in_a_row(model.encode([t[1:] for t in texts.to_pylist()], num_threads=1))
 
     def spelled(self) -> pa.Array:
         """The bytes of every piece, by id."""
@@ -127,16 +145,14 @@ def overlaps(a: Tokens, b: Tokens) -> pd.DataFrame:
     return pd.concat([covered, covering[~both]], ignore_index=True)[["document", "a", "b"]]
 
 
-def _group_texts(a: Tokens, b: Tokens, borders: np.ndarray) -> list[str]:
-    """Each text's groups as ``a1,a2|b1;a3|b2,b3``; ``borders`` are the groups' last bytes."""
-    group_a, group_b = np.searchsorted(borders, a.ends), np.searchsorted(borders, b.ends)
-    upto = np.arange(len(borders) + 1)
-    before_a, before_b = np.searchsorted(group_a, upto), np.searchsorted(group_b, upto)
-    place_a = np.arange(len(a.ids)) + before_b[group_a]
-    place_b = np.arange(len(b.ids)) + before_a[group_b + 1]
+def _group_texts(a: Tokens, b: Tokens, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3``, given which tokens are the last of a group."""
+    begin_b, end_a = np.append(0, np.flatnonzero(last_b) + 1), np.flatnonzero(last_a) + 1
+    place_a = np.arange(len(a.ids)) + begin_b[np.cumsum(last_a) - last_a]
+    place_b = np.arange(len(b.ids)) + end_a[np.cumsum(last_b) - last_b]
     marks = np.empty(len(a.ids) + len(b.ids), np.int64)
-    marks[place_a] = 3 * a.ids.astype(np.int64) + (np.diff(group_a, append=-1) != 0)
-    marks[place_b] = 3 * b.ids.astype(np.int64) + 2 * (np.diff(group_b, append=-1) != 0)
+    marks[place_a] = 3 * a.ids.astype(np.int64) + last_a
+    marks[place_b] = 3 * b.ids.astype(np.int64) + 2 * last_b
     codes, used = pd.factorize(marks)
     words = pa.array([f"{m // 3}{',|;'[m % 3]}" for m in used.tolist()], pa.string()).take(pa.array(codes))
     lists = pa.ListArray.from_arrays(pa.array((a.offsets + b.offsets).astype(np.int32)), words)
@@ -171,7 +187,8 @@ class Aligner:
         at_a, at_b = links["a"].to_numpy(), links["b"].to_numpy()
         document = links["document"].to_numpy()
         closing = a.ends[at_a] == b.ends[at_b]
-        borders = np.sort(a.ends[at_a[closing]], kind="stable")
+        last_a, last_b = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
+        last_a[at_a[closing]] = last_b[at_b[closing]] = 1
         order = np.argsort(document, kind="stable")
         codes, pairs = pd.factorize(a.ids[at_a].astype(np.int64) * _PAIR + b.ids[at_b])
         times = np.bincount(codes, minlength=len(pairs))
@@ -182,7 +199,7 @@ class Aligner:
             "n_b": pa.array(np.diff(b.offsets), pa.int64()),
             "n_groups": pa.array(np.bincount(document[closing], minlength=len(keep)), pa.int64()),
             "n_links": pa.array(np.diff(bounds), pa.int64()),
-            "groups": pa.array(_group_texts(a, b, borders), pa.string()),
+            "groups": pa.array(_group_texts(a, b, last_a, last_b), pa.string()),
             "links": pa.ListArray.from_arrays(
                 pa.array(bounds.astype(np.int32)), pa.array(codes[order].astype(np.int32))
             ),
