@@ -39,35 +39,45 @@ def popular_items(interactions: DataFrame, min_count: int = 10) -> DataFrame:
     )
 
 
+def _supported(pairs: DataFrame, column: str, min_count: int) -> DataFrame:
+    counts = pairs.groupBy(column).agg(F.sum("n").alias("n_rows"))
+    return counts.where(F.col("n_rows") >= min_count).select(column)
+
+
+def supported_pairs(pairs: DataFrame, min_user: int = 10, min_item: int = 10) -> DataFrame:
+    """The rows of ``pairs (user_id, item_id, n)`` whose user and item have enough support.
+
+    Both totals are taken once on the input, so this is one pass, not a k-core:
+    survivors may fall below a threshold afterwards and are kept. ``pairs`` is
+    read three times and should be stored. The items that qualify are written
+    first: an item may have as many pairs as there are users, and Spark can split
+    such an item in a join with a stored table, but not in one with an aggregate.
+    """
+    items = cut_lineage(_supported(pairs, "item_id", min_item), "popular-items")
+    users = _supported(pairs, "user_id", min_user)
+    return pairs.join(items, "item_id", "left_semi").join(users, "user_id", "left_semi").select(
+        "user_id", "item_id", "n"
+    )
+
+
 def filter_min_support(interactions: DataFrame, min_user: int = 10, min_item: int = 10) -> DataFrame:
     """Rows whose user and item both have enough support in the unfiltered input.
 
-    Both counts are taken once on the input, so this is one pass, not a
-    k-core: survivors may fall below a threshold afterwards and are kept. The
-    ids that qualify are written first: Spark can split a hot user or item in a
-    join with a stored table, but not in one with an aggregate.
+    The input is read once, into a stored table of pair counts (see
+    ``supported_pairs``) that gives the rows back.
     """
-    users = cut_lineage(active_users(interactions, min_user).select("user_id"), "active-users")
-    items = cut_lineage(popular_items(interactions, min_item).select("item_id"), "popular-items")
-    return interactions.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi").select(
-        "user_id", "item_id"
-    )
+    return expand_pairs(supported_pairs(cut_lineage(pair_counts(interactions), "pairs"), min_user, min_item))
 
 
-def support_report(
-    interactions: DataFrame, min_user: int = 10, min_item: int = 10, n_null_rows=None
-) -> DataFrame:
-    """One row: qualifying users and items, rows before and after the filter."""
-    # The log is read once; all else comes from its far fewer pairs.
-    pairs = cut_lineage(pair_counts(interactions), "pairs")
-    users = cut_lineage(pairs.groupBy("user_id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_user), "users")
-    items = cut_lineage(pairs.groupBy("item_id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_item), "items")
-    n_users = users.agg(F.count("*").alias("n_users"))
-    n_items = items.agg(F.count("*").alias("n_items"))
+def support_report(pairs: DataFrame, min_user: int = 10, min_item: int = 10, n_null_rows=None) -> DataFrame:
+    """One row: qualifying users and items, rows before and after the filter.
+
+    ``pairs`` holds the ``(user_id, item_id, n)`` counts of the input, and should be stored.
+    """
+    n_users = _supported(pairs, "user_id", min_user).agg(F.count("*").alias("n_users"))
+    n_items = _supported(pairs, "item_id", min_item).agg(F.count("*").alias("n_items"))
     before = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows_before"))
-    kept = pairs.join(users.select("user_id"), "user_id", "left_semi").join(
-        items.select("item_id"), "item_id", "left_semi"
-    )
+    kept = supported_pairs(pairs, min_user, min_item)
     after = kept.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows_after"))
     # Each side is a one-row aggregate, so the cross joins stay one row.
     report = n_users.crossJoin(n_items).crossJoin(before).crossJoin(after)
@@ -101,9 +111,15 @@ def _occurrences(pairs: DataFrame) -> DataFrame:
     spread = chunks.repartition(n_parts, "user_id", "item_id", "_chunk")
     first = F.col("_chunk") * chunk
     last = F.least(F.col("n"), first + chunk) - 1
-    return spread.select(
-        "user_id", "item_id", F.explode(F.sequence(first, last)).alias("occurrence")
-    ).withColumn("occurrence", F.col("occurrence").cast("int"))
+    return spread.select("user_id", "item_id", F.explode(F.sequence(first, last)).alias("occurrence"))
+
+
+def _split_rows(pairs: DataFrame, weights, seed: int, fold: int) -> DataFrame:
+    train_share = float(weights[0]) / float(sum(weights))
+    draw = u01(int(seed) ^ int(fold), "split", F.col("user_id"), F.col("item_id"), F.col("occurrence"))
+    return _occurrences(pairs).withColumn(
+        "split", F.when(draw < F.lit(train_share), F.lit("train")).otherwise(F.lit("valid"))
+    )
 
 
 def split_interactions(
@@ -116,31 +132,29 @@ def split_interactions(
     depend on row order or partitioning; copies of a pair may land on both
     sides. Output: ``(user_id, item_id, occurrence, split)``.
     """
-    train_share = float(weights[0]) / float(sum(weights))
-    rows = _occurrences(pair_counts(interactions))
-    draw = u01(int(seed) ^ int(fold), "split", F.col("user_id"), F.col("item_id"), F.col("occurrence"))
-    return rows.select(
-        "user_id",
-        "item_id",
-        "occurrence",
-        F.when(draw < F.lit(train_share), F.lit("train")).otherwise(F.lit("valid")).alias("split"),
-    )
+    rows = _split_rows(pair_counts(interactions), weights, seed, fold)
+    return rows.withColumn("occurrence", F.col("occurrence").cast("int"))
 
 
-def split_pair_counts(
-    interactions: DataFrame, weights=(80, 20), seed: int = 42, fold: int = 0
-) -> DataFrame:
-    """Per pair, how many of its rows train and how many are held out.
+def split_pairs(pairs: DataFrame, weights=(80, 20), seed: int = 42, fold: int = 0) -> DataFrame:
+    """Per pair of ``pairs (user_id, item_id, n)``, how many rows train and how many are held out.
 
-    ``(user_id, item_id, n_train, n_valid)``; the aggregate combines map-side.
+    ``(user_id, item_id, n_train, n_valid)``; the rows are split as by
+    ``split_interactions``, and the aggregate combines map-side.
     """
-    split = split_interactions(interactions, weights, seed, fold)
-    return split.groupBy("user_id", "item_id").agg(
+    return _split_rows(pairs, weights, seed, fold).groupBy("user_id", "item_id").agg(
         F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
         F.count_if(F.col("split") == "valid").cast("bigint").alias("n_valid"),
     )
 
 
+def split_pair_counts(
+    interactions: DataFrame, weights=(80, 20), seed: int = 42, fold: int = 0
+) -> DataFrame:
+    """``split_pairs`` of interaction rows."""
+    return split_pairs(pair_counts(interactions), weights, seed, fold)
+
+
 def expand_pairs(pairs: DataFrame) -> DataFrame:
     """Rows ``(user_id, item_id)`` repeated ``n`` times, however large ``n`` is."""
     return _occurrences(pairs.where(F.col("n") > 0)).select("user_id", "item_id")

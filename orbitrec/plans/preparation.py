@@ -40,7 +40,8 @@ def support_report(
     nulls = raw.agg(
         F.count_if(F.col("user_id").isNull() | F.col("app_id").isNull()).cast("bigint").alias("n_null_rows")
     )
-    report = P.support_report(usage(spark, tables), min_user, min_item, nulls)
+    pairs = cut_lineage(P.pair_counts(usage(spark, tables)), "pairs")
+    report = P.support_report(pairs, min_user, min_item, nulls)
     return report.withColumnRenamed("n_items", "n_apps")
 
 
@@ -55,9 +56,10 @@ def support_filter_job(
     beside it, and returns the snapshot read back as ``(user_id, app_id)``.
     """
     out = output or new_run_folder(spark, "support-filter")
-    inter = usage(spark, tables)
-    storage.save_interactions(P.filter_min_support(inter, min_user, min_item), f"{out}/interactions")
-    P.support_report(inter, min_user, min_item).write.mode("overwrite").parquet(f"{out}/report")
+    pairs = cut_lineage(P.pair_counts(usage(spark, tables)), "pairs")
+    kept = P.expand_pairs(P.supported_pairs(pairs, min_user, min_item))
+    storage.save_interactions(kept, f"{out}/interactions")
+    P.support_report(pairs, min_user, min_item).write.mode("overwrite").parquet(f"{out}/report")
     return to_app_columns(storage.load_interactions(spark, f"{out}/interactions"))
 
 
@@ -66,9 +68,14 @@ def split_interactions(spark: SparkSession, tables: str, seed: int = SEED, fold:
     return to_app_columns(P.split_interactions(usage(spark, tables), (80, 20), seed, fold))
 
 
-def app_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct apps of the usage rows with a dense 0-based index in id order."""
-    return to_app_columns(P.item_catalog(usage(spark, tables)))
+def app_catalog(spark: SparkSession, tables: str, seed: int = SEED, fold: int = 0) -> DataFrame:
+    """Distinct apps of the training rows with a dense 0-based index in id order.
+
+    The training rows are those of ``holdout_prepare_job``, so an app that only
+    occurs in filtered or held-out rows is not in the catalogue.
+    """
+    pairs = cut_lineage(_split_pairs(usage(spark, tables), seed, fold), "split-pairs")
+    return to_app_columns(P.item_catalog(pairs.where(F.col("n_train") > 0)))
 
 
 def user_histories(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,8 +84,10 @@ def user_histories(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _split_pairs(inter: DataFrame, seed: int, fold: int, apply_filter: bool = True) -> DataFrame:
-    rows = P.filter_min_support(inter, MIN_SUPPORT, MIN_SUPPORT) if apply_filter else inter
-    return P.split_pair_counts(rows, (80, 20), seed, fold)
+    pairs = P.pair_counts(inter)
+    if apply_filter:
+        pairs = P.supported_pairs(cut_lineage(pairs, "pairs"), MIN_SUPPORT, MIN_SUPPORT)
+    return P.split_pairs(pairs, (80, 20), seed, fold)
 
 
 def cold_holdout_items(spark: SparkSession, tables: str, seed: int = SEED, fold: int = 0) -> DataFrame:
@@ -227,7 +236,7 @@ SPLIT_INTERACTIONS_SQL = f"SELECT user_id, app_id, occurrence, split FROM {Q.spl
 
 APP_CATALOG_SQL = (
     f"SELECT app_id, row_number() OVER (ORDER BY app_id) - 1 AS app_idx "
-    f"FROM (SELECT DISTINCT app_id FROM {Q.usage_rows()})"
+    f"FROM (SELECT DISTINCT app_id FROM {Q.split_rows(Q.filtered_usage(), 'app_id')} WHERE split = 'train')"
 )
 
 USER_HISTORIES_SQL = (

@@ -40,8 +40,8 @@ def purchases_support_filter(spark: SparkSession, tables: str, min_user: int = 2
 
 
 def _holdout(interactions: DataFrame, seed: int, fold: int) -> tuple[DataFrame, DataFrame]:
-    filtered = P.filter_min_support(interactions, 10, 10)
-    pairs = P.split_pair_counts(filtered, (80, 20), seed, fold)
+    counts = cut_lineage(P.pair_counts(interactions), "pairs")
+    pairs = P.split_pairs(P.supported_pairs(counts, 10, 10), (80, 20), seed, fold)
     catalog = pairs.where(F.col("n_train") > 0).select("item_id").distinct()
     return pairs, catalog
 

@@ -63,7 +63,7 @@ def test_support_filter_is_one_pass(spark):
     inter = pairs_df(spark, [(1, 10), (1, 11), (2, 10), (2, 12), (3, 11), (4, 13), (4, 13)])
     kept = sorted(tuple(r) for r in P.filter_min_support(inter, 2, 2).select("user_id", "item_id").collect())
     assert kept == [(1, 10), (1, 11), (2, 10), (4, 13), (4, 13)]
-    report = P.support_report(inter, 2, 2).collect()[0]
+    report = P.support_report(P.pair_counts(inter), 2, 2).collect()[0]
     assert (report["n_users"], report["n_items"], report["n_rows_before"], report["n_rows_after"]) == (3, 3, 7, 5)
 
 
@@ -241,5 +241,5 @@ def test_support_filter_with_a_hot_user_and_pair(spark):
     rows = hot.union(spark.range(12).selectExpr("2L", "7L"))
     kept = P.filter_min_support(rows)
     assert kept.count() == 4012
-    report = P.support_report(rows).first()
+    report = P.support_report(P.pair_counts(rows)).first()
     assert (report.n_users, report.n_items, report.n_rows_before, report.n_rows_after) == (2, 1, 5012, 4012)
