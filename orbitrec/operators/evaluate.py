@@ -17,7 +17,7 @@ ranks are counted against. ``d(u, j)`` is the squared Euclidean distance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitrec.functions.vectors import sq_dist
@@ -151,6 +151,41 @@ def holdout_ranks(
     )
 
 
+def popularity_ranks(holdout: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Rank of each held-out item if items are ordered by popularity, not by distance.
+
+    An item's popularity is how often it occurs in ``train_items`` over all rows
+    of ``holdout``. Entries, catalogue and output are as in ``holdout_ranks``: the
+    rank counts the catalogue's items outside the user's lists that are at least
+    as popular. That is the item's place in one order for everybody, less the
+    user's own items above it, so users are never paired with the catalogue.
+    """
+    trained = holdout.select(F.explode("train_items").alias("item_id")).groupBy("item_id").agg(F.count("*").alias("n"))
+    catalog = items.select(F.col("id").alias("item_id")).join(trained, "item_id", "left").select(
+        "item_id", F.coalesce("n", F.lit(0)).alias("popularity")
+    )
+    # k different counts take at least k * (k - 1) / 2 entries, so this window sees few rows.
+    upward = Window.orderBy(F.desc("popularity"))
+    places = catalog.groupBy("popularity").agg(F.count("*").alias("n")).select(
+        "popularity", F.sum("n").over(upward).alias("place")
+    )
+    lists = holdout.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi").select(
+        "user_id",
+        F.explode(
+            F.concat(
+                F.transform("train_items", lambda i: F.struct(i.alias("item_id"), F.lit(0).alias("held"))),
+                F.transform("test_items", lambda i: F.struct(i.alias("item_id"), F.lit(1).alias("held"))),
+            )
+        ).alias("_e"),
+    )
+    own = lists.groupBy("user_id", "_e.item_id").agg(F.sum("_e.held").alias("n_entries")).join(catalog, "item_id")
+    above = Window.partitionBy("user_id").orderBy(F.desc("popularity"))  # bounded by the catalogue
+    counted = own.withColumn("own_above", F.count("*").over(above)).where(F.col("n_entries") > 0)
+    return counted.join(places, "popularity").select(
+        "user_id", "item_id", "n_entries", (F.col("place") - F.col("own_above")).alias("rank")
+    )
+
+
 def holdout_scores(ranks: DataFrame) -> DataFrame:
     """Per user: ranked entries (repeats counted) and the mean discounted gain."""
     gain = F.col("n_entries") / F.log2(F.col("rank") + F.lit(2))
@@ -200,3 +235,20 @@ def recommend_top_k(
         "user_id", "w", F.coalesce("exclude", F.array().cast("array<bigint>")).alias("exclude")
     )
     return nearest_items(queries, items, rank, k, max_broadcast_bytes)
+
+
+def similar_items(
+    items: DataFrame, rank: int, k: int = 10, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The ``k`` items nearest to each item of ``items (id, features)``, without itself.
+
+    Output ``(item_id, position, similar_id, sq_dist)``; equal distances go to the
+    smaller id. Exact: every item meets the whole table, in blocks, and only the
+    nearest ones leave a task.
+    """
+    queries = items.select(F.col("id").alias("user_id"), F.col("features").alias("w"), F.array("id").alias("exclude"))
+    # The work follows the square of the table, so a small file still takes all cores.
+    spread = queries.repartition(items.sparkSession.sparkContext.defaultParallelism, "user_id")
+    return nearest_items(spread, items, rank, k, max_broadcast_bytes).select(
+        F.col("user_id").alias("item_id"), "position", F.col("item_id").alias("similar_id"), "sq_dist"
+    )

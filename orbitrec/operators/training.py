@@ -194,16 +194,35 @@ def both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def gradient_terms(weighted: DataFrame, rank: int) -> DataFrame:
-    """Every sample's three gradients ``(side, id, g)``: user, positive, hardest negative."""
+def _terms(weighted: DataFrame, rank: int, others: str = "") -> DataFrame:
     user = V.sql_array([f"(2.0D * weight * (f_pos[{k}] - f_neg[{k}]))" for k in range(rank)])
     pos = V.sql_array([f"(-(2.0D * weight) * f_pos[{k}])" for k in range(rank)])
     neg = V.sql_array([f"(2.0D * weight * f_neg[{k}])" for k in range(rank)])
-    terms = ", ".join(
+    terms = [
         f"named_struct('side', '{side}', 'id', {entity}, 'g', {g})"
         for side, entity, g in (("user", "user_id", user), ("item", "item_id", pos), ("item", "neg_id", neg))
+    ]
+    every = ", ".join(terms + ([others] if others else []))
+    return weighted.select(F.explode(F.expr(f"array({every})")).alias("_t")).select("_t.*")
+
+
+def gradient_terms(weighted: DataFrame, rank: int) -> DataFrame:
+    """Every sample's three gradients ``(side, id, g)``: user, positive, hardest negative."""
+    return _terms(weighted, rank)
+
+
+def step_terms(weighted: DataFrame, rank: int) -> DataFrame:
+    """``gradient_terms`` and, for each sample, what the figures of its step are summed from.
+
+    Samples count under the side ``impostors`` and their largest violations add up
+    under ``violations``, both with the step as id and in the first coordinate.
+    """
+    rest = ", ".join(["0.0D"] * (int(rank) - 1))
+    figures = ", ".join(
+        f"named_struct('side', '{side}', 'id', step, 'g', array({', '.join(filter(None, (value, rest)))}))"
+        for side, value in (("impostors", "1.0D"), ("violations", "violation"))
     )
-    return weighted.select(F.explode(F.expr(f"array({terms})")).alias("_t")).select("_t.*")
+    return _terms(weighted, rank, figures)
 
 
 def updated_rows(
@@ -213,8 +232,8 @@ def updated_rows(
 
     State and gradients meet in one aggregate, with a single shuffle and no
     join. Rows with a gradient take an AdaGrad step; those and all users are
-    projected into the ball. Ids are unique within a side of ``state``, and it
-    holds every id of ``terms``.
+    projected into the ball. Ids are unique within a side of ``state``. Terms of
+    an id that it lacks give a new row with their plain sum as ``features``.
     """
     rows = state.select("side", "id", "features", "grad_sq_sum").unionByName(terms, allowMissingColumns=True)
     summed = rows.groupBy("side", "id").agg(
@@ -224,9 +243,10 @@ def updated_rows(
         F.count("g").alias("n_terms"),
     )
     moved = adagrad_update(
-        summed.withColumn("_before", F.col("features")), rank, learning_rate, max_sq_norm
+        summed.withColumn("_before", F.coalesce("features", "grad")).withColumn("_new", F.col("features").isNull()),
+        rank, learning_rate, max_sq_norm,
     )
-    kept = (F.col("n_terms") == 0) & (F.col("side") == "item")
+    kept = F.col("_new") | ((F.col("n_terms") == 0) & (F.col("side") != "user"))
     return moved.select(
         "side", "id", F.when(kept, F.col("_before")).otherwise(F.col("features")).alias("features"), "grad_sq_sum"
     )

@@ -104,6 +104,29 @@ def recommend_top_k(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return to_app_columns(out)
 
 
+def similar_apps(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` apps nearest to each app of the stored model, for a list of similar apps."""
+    return E.similar_items(valid_apps(spark, tables), RANK, k).select(
+        F.col("item_id").alias("app_id"), "position", F.col("similar_id").alias("similar_app_id"), "sq_dist"
+    )
+
+
+def popularity_baseline_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Holdout score of the stored model, and of ranking apps by popularity alone.
+
+    Both rankers meet the same users, held-out entries and catalogue, so the two
+    rows tell whether the model is worth having.
+    """
+    holdout = read_table(spark, tables, "holdout_sets")
+    users, apps = valid_users(spark, tables), valid_apps(spark, tables)
+    rows = {
+        "model": E.evaluate(holdout, users, apps, RANK),
+        "popularity": E.holdout_summary(E.holdout_scores(E.popularity_ranks(holdout, users, apps))),
+    }
+    named = [scores.select(F.lit(ranker).alias("ranker"), "*") for ranker, scores in rows.items()]
+    return named[0].unionByName(named[1])
+
+
 def estimated_ranks(
     spark: SparkSession, tables: str, num_draws: int = 20, margin: float = 1.0, seed: int = SEED
 ) -> DataFrame:
@@ -168,6 +191,31 @@ SELECT user_id, position, app_id, sq_dist FROM (
 WHERE position <= 10
 """
 
+SIMILAR_APPS_SQL = f"""
+SELECT app_id, position, similar_app_id, sq_dist FROM (
+  SELECT a.app_id, b.app_id AS similar_app_id, {Q.sq_dist('a.features', 'b.features', RANK)} AS sq_dist,
+         CAST(row_number() OVER (PARTITION BY a.app_id
+              ORDER BY {Q.sq_dist('a.features', 'b.features', RANK)}, b.app_id) AS INTEGER) AS position
+  FROM {_VA} a JOIN {_VA} b ON a.app_id <> b.app_id)
+WHERE position <= 10
+"""
+
+_POPULARITY_RANKS = f"""(
+  WITH n AS (SELECT app_id, count(*) AS n FROM (SELECT unnest(train_items) AS app_id FROM holdout_sets) GROUP BY app_id),
+  c AS (SELECT a.app_id, coalesce(n.n, 0) AS n FROM {_VA} a LEFT JOIN n ON n.app_id = a.app_id),
+  h AS (SELECT * FROM holdout_sets WHERE user_id IN (SELECT user_id FROM {_VU})),
+  e AS (SELECT user_id, app_id, count(*) AS n_entries FROM (SELECT user_id, unnest(test_items) AS app_id FROM h)
+        GROUP BY user_id, app_id)
+  SELECT e.user_id, e.app_id, e.n_entries,
+         (SELECT count(*) FROM c o WHERE o.n >= c.n AND NOT list_contains(h.train_items, o.app_id)
+                                         AND NOT list_contains(h.test_items, o.app_id)) AS rank
+  FROM e JOIN h ON h.user_id = e.user_id JOIN c ON c.app_id = e.app_id)"""
+
+POPULARITY_BASELINE_SQL = f"""
+SELECT 'model' AS ranker, * FROM {Q.holdout_summary(Q.holdout_scores(_RANKS))}
+UNION ALL SELECT 'popularity', * FROM {Q.holdout_summary(Q.holdout_scores(_POPULARITY_RANKS))}
+"""
+
 HOLDOUT_VALIDATION_SQL = f"""
 WITH h AS (SELECT * FROM holdout_sets),
 w AS (

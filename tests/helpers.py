@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 
 
 def normalise(value, digits: int = 9):
@@ -14,6 +15,10 @@ def normalise(value, digits: int = 9):
         if math.isnan(value):
             return "nan"
         return round(value, digits) + 0.0
+    if value is pd.NA or value is pd.NaT:
+        return None
+    if isinstance(value, pd.Timestamp):  # sessions under test use UTC, without naming it
+        return value.tz_convert("UTC").tz_localize(None).to_pydatetime() if value.tz else value.to_pydatetime()
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, (list, tuple)):

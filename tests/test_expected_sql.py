@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import duckdb_rows, same_rows
-from orbitrec.plans import draw_jobs, evaluation_jobs, factor_jobs, ingest_jobs, preparation, shared_sources
+from orbitrec.plans import checkpoint_jobs, draw_jobs, evaluation_jobs, factor_jobs, ingest_jobs, preparation, shared_sources
 
 CASES = [
     ("active_users", preparation.active_users, preparation.ACTIVE_USERS_SQL),
@@ -43,6 +43,10 @@ CASES = [
     ("model_evaluate_job", evaluation_jobs.model_evaluate_job, evaluation_jobs.MODEL_EVALUATE_SQL),
     ("holdout_validation", evaluation_jobs.holdout_validation, evaluation_jobs.HOLDOUT_VALIDATION_SQL),
     ("recommend_top_k", evaluation_jobs.recommend_top_k, evaluation_jobs.RECOMMEND_TOP_K_SQL),
+    ("similar_apps", evaluation_jobs.similar_apps, evaluation_jobs.SIMILAR_APPS_SQL),
+    ("popularity_baseline_job", evaluation_jobs.popularity_baseline_job, evaluation_jobs.POPULARITY_BASELINE_SQL),
+    ("checkpoint_inventory", checkpoint_jobs.checkpoint_inventory, checkpoint_jobs.CHECKPOINT_INVENTORY_SQL),
+    ("checkpoint_selection_job", checkpoint_jobs.checkpoint_selection_job, checkpoint_jobs.CHECKPOINT_SELECTION_SQL),
     ("score_triplets", draw_jobs.score_triplets, draw_jobs.SCORE_TRIPLETS_SQL),
     ("hardest_negatives", draw_jobs.hardest_negatives, draw_jobs.HARDEST_NEGATIVES_SQL),
     ("rank_weights", draw_jobs.rank_weights, draw_jobs.RANK_WEIGHTS_SQL),

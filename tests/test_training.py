@@ -176,3 +176,94 @@ def test_purchases_job_reports_its_own_holdout(spark, data_dir):
     assert row["n_items"] == spark.read.parquet(f"{folder}/model/items").count()
     assert row["train_loss"] < row["initial_train_loss"]
     assert 0 < row["initial_score"] <= 1 and 0 < row["holdout_score"] <= 1
+
+
+def test_step_figures_come_from_the_steps_own_samples(spark, clusters):
+    """Stored with each epoch, also across a stop; the first step equals scoring its samples apart."""
+    from orbitrec.operators import training as T
+    from orbitrec.operators.sampling import build_sampling_index
+    from orbitrec.plans import trainer
+
+    train, _ = clusters
+    folder = tempfile.mkdtemp(prefix="ck-")
+    fit(spark, train, replace(SETTINGS, epochs=2), checkpoint_dir=folder, stop_after_epochs=1)
+    fit(spark, train, replace(SETTINGS, epochs=2), checkpoint_dir=folder)
+    trace = [tuple(r) for r in trainer.step_trace(spark, folder).orderBy("step").collect()]
+    assert [(step, epoch) for step, epoch, _, _ in trace] == [(k, k // 4) for k in range(8)]
+    assert all(0 < n <= 400 and 0 <= mean <= 5 for _, _, n, mean in trace)
+
+    index = build_sampling_index(train, "n")
+    users, items = trainer.initial_factors(index, SETTINGS)
+    drawn = trainer.epoch_candidates(spark, index, SETTINGS, 0).where("step = 0")
+    hardest = T.hardest_negatives(T.score_triplets(drawn, users, items, 10, 1.0, 0.05, SETTINGS.seed)).toPandas()
+    assert trace[0][2] == len(hardest)
+    assert trace[0][3] == pytest.approx(hardest["violation"].mean())
+
+
+def test_experiment_goes_on_without_repeating_finished_folds(spark, data_dir, monkeypatch):
+    from orbitrec.plans import training_jobs
+
+    short = replace(SETTINGS, epochs=1, steps_per_epoch=1)
+    folder, tables, trained = tempfile.mkdtemp(prefix="folds-"), f"{data_dir}/sf0.001", []
+    train_model = training_jobs.train_model
+
+    def recorded(*args, fold=0, **kwargs):
+        if fold == 1 and trained == [0]:
+            trained.append("stop")
+            raise KeyboardInterrupt
+        trained.append(fold)
+        return train_model(*args, fold=fold, **kwargs)
+
+    monkeypatch.setattr(training_jobs, "train_model", recorded)
+    with pytest.raises(KeyboardInterrupt):
+        training_jobs.kfold_score_summary(spark, tables, 2, short, folder)
+    row = training_jobs.kfold_score_summary(spark, tables, 2, short, folder).first()
+    assert trained == [0, "stop", 1]
+    folds = training_jobs.metric_experiment_job(spark, tables, 2, short, folder).toPandas()
+    assert trained == [0, "stop", 1] and sorted(folds["fold"]) == [0, 1]
+    assert (row.n_folds, row.n_holdout_users) == (2, folds["n_holdout_users"].sum())
+    assert row.mean_score == pytest.approx(folds["holdout_score"].mean())
+    assert row.sd_score == pytest.approx(folds["holdout_score"].std())
+    one = training_jobs.kfold_score_summary(spark, tables, 1, short, folder).first()
+    assert one.n_folds == 1 and one.sd_score is None
+
+
+def test_new_users_fit_their_own_usage(spark, data_dir):
+    """Only unknown users get a vector, whatever the partitioning, with far less loss than an initial one."""
+    from orbitrec.operators.evaluate import pair_losses, train_loss
+    from orbitrec.operators.factors import init_factors
+    from orbitrec.operators.newcomers import learn_user_vectors
+    from orbitrec.plans import inputs, training_jobs
+    from orbitrec.sources import storage
+
+    tables, folder = f"{data_dir}/sf0.01", tempfile.mkdtemp(prefix="new-")
+    found = training_jobs.new_user_vectors_job(spark, tables, folder=folder)
+    rows = {r["user_id"]: r for r in found.collect()}
+    apps, known = inputs.valid_apps(spark, tables), inputs.valid_users(spark, tables)
+    usable = inputs.usage(spark, tables).join(apps.select(F.col("id").alias("item_id")), "item_id", "left_semi")
+    pairs = P.pair_counts(usable.join(known.select(F.col("id").alias("user_id")), "user_id", "left_anti"))
+    counts = {r["user_id"]: r["n"] for r in pairs.groupBy("user_id").agg(F.sum("n").alias("n")).collect()}
+    assert {u: r["n_rows"] for u, r in rows.items()} == counts
+    assert all(sum(x * x for x in r["features"]) <= 1 + 1e-9 and r["grad_sq_sum"] >= 0 for r in rows.values())
+
+    def loss(users):
+        return train_loss(pair_losses(pairs.withColumnRenamed("n", "n_rows"), users, apps, 10)).first()["train_loss"]
+
+    learned = found.withColumnRenamed("user_id", "id")
+    assert loss(learned) <= 0.7 * loss(init_factors(learned.select("id"), 10, 42, "user"))
+    again = learn_user_vectors(pairs.repartition(3), apps, 10).collect()
+    assert all(r["features"] == pytest.approx(rows[r["id"]]["features"], abs=1e-9) for r in again)
+    stored = storage.load_model(spark, f"{folder}/model")
+    assert stored.users.count() == known.count() + len(rows) and stored.items.count() == apps.count()
+    assert stored.settings.count() == 1
+
+
+def test_new_users_without_input(spark):
+    from orbitrec.operators.newcomers import learn_user_vectors
+
+    pairs = spark.createDataFrame([(1, 5, 2)], "user_id bigint, item_id bigint, n bigint")
+    items = spark.createDataFrame([(6, [0.1, 0.2], 0.0)], "id bigint, features array<double>, grad_sq_sum double")
+    assert learn_user_vectors(pairs, items, 2).collect() == []
+    assert learn_user_vectors(pairs, items.limit(0), 2).collect() == []
+    only = learn_user_vectors(pairs.withColumn("item_id", F.lit(6).cast("bigint")), items, 2).first()
+    assert only["features"] == [0.1, 0.2] and only["grad_sq_sum"] == 0
