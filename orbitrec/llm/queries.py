@@ -65,7 +65,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document, cut only where it exceeds 4,096 tokens, into sequences."""
     pieces = token_pieces(
-        _table(spark, tables_dir, "documents"), WordEncoder(_vocabulary("word_bpe_49k.json")), end_id=1, max_tokens=4096
+        _table(spark, tables_dir, "documents"),
+        WordEncoder(_vocabulary("word_bpe_49k.json"), special_tokens=True),
+        end_id=1,
+        max_tokens=4096,
     )
     return pack(pieces, Capacity(tokens=4096))
 
@@ -74,7 +77,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to seekable files and list what they hold."""
     manifest = write_token_files(
         _table(spark, tables_dir, "documents"),
-        WordEncoder(_vocabulary("byte_bpe_50k.json")),
+        WordEncoder(_vocabulary("byte_bpe_50k.json"), special_tokens=True),
         end_id=0,
         folder=new_run_folder(spark, "token-files"),
     )

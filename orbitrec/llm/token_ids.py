@@ -31,11 +31,14 @@ class WordEncoder:
 
     ``max_words`` bounds the distinct words remembered per Python worker; words
     past it are encoded again in each batch, with the same result. The
-    strings of special tokens in a text are ordinary text.
+    strings of special tokens in a text are ordinary text, which is safer for
+    texts from outside, unless ``special_tokens``: then they stand for those
+    tokens, as they do in the library by default.
     """
 
     path: str
     max_words: int = 800_000
+    special_tokens: bool = False
 
     def _tokenizer(self):
         from tokenizers import Tokenizer
@@ -99,4 +102,20 @@ class WordEncoder:
         blobs = self._ids_of([" " + v for v in values] + [values[i] for i in starts])
         lengths = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
         ids, ends = gathered(np.frombuffer(b"".join(blobs), "<u4"), lengths, codes)
-        return ids, np.append(np.append(0, ends)[first], len(ids))
+        offsets = np.append(np.append(0, ends)[first], len(ids))
+        return self._with_special(texts, ids, offsets) if self.special_tokens else (ids, offsets)
+
+    def _with_special(self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same, with texts that hold a special token's string encoded whole by the library."""
+        from tokenizers import Tokenizer
+
+        tokenizer = kept(("tokenizer with special tokens", self.path), lambda: Tokenizer.from_file(self.path))
+        held = np.zeros(len(texts), bool)
+        for token in tokenizer.get_added_tokens_decoder().values():
+            held |= pc.match_substring(texts, token.content, ignore_case=True).to_numpy(zero_copy_only=False)
+        if not held.any():
+            return ids, offsets
+        parts = np.split(ids, offsets[1:-1])
+        for i in np.flatnonzero(held).tolist():
+            parts[i] = np.array(tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
+        return np.concatenate(parts), np.append(0, np.cumsum([len(p) for p in parts]))

@@ -36,6 +36,7 @@ KNOWN_WORDS = {
     REPORT: "said says wrote writes quoted called sagte schrieb nannte dijo escribió llamó dit écrit appelé",
 }
 
+_MARKS = tuple(".,;:!?…")  # they end a clause
 _CLAUSE_WORDS = 32  # a clause without a mark at its end is cut after so many words
 _SPREAD = 0x9E3779B97F4A7C15 // 4
 _LETTERS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -119,7 +120,6 @@ class ToxicityModel:
     stems: dict[str, float]
     grammar: Transducer
     coefficients: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
-    known: str = ""
 
     def _kinds(self, values: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Kind and weight of each word, and whether a clause ends with it."""
@@ -137,7 +137,7 @@ class ToxicityModel:
                     heaviest = max((self.stems.get(s, 0.0) for s in _beginnings(word)), default=0.0)
                     if heaviest:
                         kinds[i], weights[i] = INSULT, heaviest
-        ends = np.fromiter((v[-1] in ".,;:!?…" for v in values), bool, len(values))
+        ends = np.fromiter((v.endswith(_MARKS) for v in values), bool, len(values))
         return kinds, weights, ends
 
     def clauses(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

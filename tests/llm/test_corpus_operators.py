@@ -208,6 +208,18 @@ def test_word_encoder_equals_whole_texts(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
 
 
+@needs_vocabularies
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_tokens_as_in_the_library(name):
+    from tokenizers import Tokenizer
+
+    texts = ["a <|endoftext|> b", "plain", "", "<|EndOfText|>", "<|endoftext|><|endoftext|>", "last one"]
+    ids, offsets = WordEncoder(_vocabulary(name), special_tokens=True).encode(pa.array(texts))
+    plain = Tokenizer.from_file(_vocabulary(name))
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
+
+
 @needs_vocabularies
 def test_sentencepiece_ids_equal_the_library_and_decode():
     import sentencepiece
