@@ -32,17 +32,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows are told apart by a key of their own, so ids may repeat or be missing.
     """
-    # Stored, as a second reading could number the rows otherwise.
-    keyed = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, radius=4)
+    # Stored, as a second reading could number the rows otherwise. The row's own
+    # columns stay together under one name, so that none of theirs clashes.
+    keyed = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), "keyed")
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"), shingle_words=4, radius=4)
     members = cut_lineage(
-        groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key"),
+        groups.select(F.col("doc_id").alias("row_key"), "component_id").join(
+            keyed.select("row_key", "row.doc_id"), "row_key"
+        ),
         "groups",
     )
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = members.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
     dropped = cut_lineage(members.join(first, "row_key", "left_anti").select("row_key"), "near-duplicates")
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(dropped, "row_key", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,11 +54,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     Documents without such passages keep their text as it is, and so do those
     without an id, which are neither earlier nor later than others.
     """
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "n_chars"))
-    kept = remove_repeated_passages(docs, window=13, carry=others).where("n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    # The other columns stay together under one name, so that none of theirs clashes.
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    kept = remove_repeated_passages(rows, window=13, carry=("row", "text")).where("n_removed < n_words")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")).alias("text")
+    cut = kept.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
     unplaced = docs.where(F.col("doc_id").isNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return _measured(kept.withColumn("text", text), docs).unionByName(unplaced)
+    return _measured(cut, docs).unionByName(unplaced)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
