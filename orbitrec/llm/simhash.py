@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orbitrec.llm.components import connected_components
 from orbitrec.llm.words import Words
-from orbitrec.llm.worker import map_batches
+from orbitrec.llm.worker import map_batches, text_parts
 from orbitrec.session import cut_lineage
 
 _LEAF = 256  # fingerprints compared one by one at the ends of the tree
@@ -208,6 +208,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
             docs.select(F.col("doc_id").cast("bigint"), F.col("text")),
             fingerprint,
             "doc_id bigint, fingerprint bigint",
+            text_parts,
         ),
         "fingerprints",
     )
