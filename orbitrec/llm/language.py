@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitrec.llm.words import Words
-from orbitrec.llm.worker import kept, map_batches, text_parts
+from orbitrec.llm.worker import WORDS, kept, map_batches, text_parts
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -127,7 +127,7 @@ class LanguageModel:
     def text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Share of each language in the total probability of each text, and its letters."""
         words = Words.of(texts)
-        known: dict[str, bytes] = kept(("language words",), dict, self.name)
+        known: dict[str, bytes] = kept(WORDS, dict, f"scores {self.name}")
         new = [w for w in words.values if w not in known]
         rows = dict(zip(new, map(bytes, self.word_scores(new)), strict=True))
         table = b"".join([known[w] if w in known else rows[w] for w in words.values])

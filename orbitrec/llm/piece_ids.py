@@ -21,11 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitrec.llm.worker import gathered, kept, map_batches, text_parts
+from orbitrec.llm.worker import WORDS, gathered, kept, map_batches, text_parts
 
 _SPACE = "▁"
 _NEVER = np.int64(2**40)
-_LETTERS_AT_ONCE = 500_000
+_LETTERS_AT_ONCE = 400_000
 # No piece has a space after another character, so texts fall apart there.
 _WORD = re.compile(r" *[^ ]+| +")
 
@@ -204,7 +204,7 @@ class PieceEncoder:
     """
 
     path: str
-    max_words: int = 500_000
+    max_words: int = 300_000
 
     def vocabulary(self) -> Vocabulary:
         return kept(("pieces", self.path), lambda: Vocabulary.load(self.path))
@@ -219,7 +219,7 @@ class PieceEncoder:
             words = pa.array([_WORD.findall(" " + t) if t else [] for t in texts.to_pylist()], pa.list_(pa.string()))
             coded = words.flatten().dictionary_encode()
             values = coded.dictionary.to_pylist()
-        known: dict[str, bytes] = kept(("piece words", self.path), dict)
+        known: dict[str, bytes] = kept(WORDS, dict, f"pieces {self.path}")
         new, found = [v for v in values if v not in known], {}
         size = 0
         block: list[str] = []
@@ -264,7 +264,7 @@ class PieceEncoder:
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     # Every part searches for the whole vocabulary, so parts are not too small.
-    return text_parts(batch, 12 << 20)
+    return text_parts(batch, 8 << 20)
 
 
 def encode_pieces(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:

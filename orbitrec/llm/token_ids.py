@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orbitrec.llm.worker import gathered, kept
+from orbitrec.llm.worker import WORDS, gathered, kept
 
 # A space before a non-space character starts a new piece; other spaces belong
 # to a longer run of white space, which the tokenizer must see whole.
@@ -67,7 +67,7 @@ class WordEncoder:
         A comma or full stop after letters is always a token of its own, so
         such a piece is looked up as its word and its mark.
         """
-        words: dict[str, bytes] = kept(("words", self.path), dict)
+        words: dict[str, bytes] = kept(WORDS, dict, f"ids {self.path}")
         cut = [
             (p[:-1], p[-1]) if p[-1:] in (",", ".") and p[:-1].lstrip(" ").isalpha() else (p, "")
             for p in pieces

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 _STORE = "_orbitrec_llm_worker"
 _TEXT_AT_ONCE = 4 << 20
+WORDS = ("words",)  # the one table of known words that a worker keeps, whoever uses it
 
 
 def kept(key: tuple, make: Callable[[], object], version: str = "") -> object:
