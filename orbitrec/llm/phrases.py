@@ -22,6 +22,7 @@ one entry per batch and shard, not one per document.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from orbitrec.llm.id_ranges import range_number, range_starts
 from orbitrec.llm.words import Words, packed, run_hashes, unpacked
-from orbitrec.llm.worker import map_batches
+from orbitrec.llm.worker import map_batches, text_parts
 
 _NAME_WORDS = 4
 _LETTERS = 0x10FFFF  # code points that an automaton's letters can take
@@ -59,6 +60,11 @@ def _slices(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
     return list(zip(buckets[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(keys)], strict=True))
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    # Every part gives a row for each bucket, so parts are not too small.
+    return text_parts(batch, 8 << 20)
+
+
 def _recurring_names(docs: DataFrame, window: int, bits: int, table_bits: int) -> np.ndarray:
     """A bit table, of ``2 ** table_bits`` bits, in which every recurring name is set.
 
@@ -92,7 +98,7 @@ def _recurring_names(docs: DataFrame, window: int, bits: int, table_bits: int) -
         return pa.table({"bucket": table["bucket"][:1], "flags": [np.packbits(flags).tobytes()]})
 
     parts = (
-        map_batches(docs.select("doc_id", "text"), names, "bucket bigint, names binary")
+        map_batches(docs.select("doc_id", "text"), names, "bucket bigint, names binary", _parts)
         .groupBy("bucket")
         .applyInArrow(fill, "bucket bigint, flags binary")
     )
@@ -169,7 +175,7 @@ def _confirmed(docs: DataFrame, window: int, bits: int, names: np.ndarray, start
 
     blocks = "bucket bigint, keys binary, docs binary, more binary"
     return (
-        map_batches(docs.select("doc_id", "text"), candidates, blocks)
+        map_batches(docs.select("doc_id", "text"), candidates, blocks, _parts)
         .groupBy("bucket")
         .applyInArrow(compare, "shard bigint, keys binary, firsts binary")
     )
