@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from orbitrec.llm.id_ranges import range_number, range_starts
 from orbitrec.llm.words import Words, packed, run_hashes, unpacked
-from orbitrec.llm.worker import map_batches, text_parts
+from orbitrec.llm.worker import give_back, map_batches, text_parts
 
 _NAME_WORDS = 4
 _LETTERS = 0x10FFFF  # code points that an automaton's letters can take
@@ -146,6 +146,7 @@ def _confirmed(docs: DataFrame, window: int, bits: int, names: np.ndarray, start
         )
 
     def compare(group: pa.Table) -> pa.Table:
+        give_back()
         key = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64)
         docs_of = [unpacked(d) for d in group["docs"].to_pylist()]
         doc = np.concatenate(docs_of)
@@ -261,6 +262,7 @@ def remove_repeated_passages(
     marks = _confirmed(docs, window, bits, names, starts)
 
     def locate(key: tuple, texts: pa.Table, marks: pa.Table) -> pa.Table:
+        give_back()  # what the shard before this one took
         doc = texts["doc_id"].to_numpy()
         words = Words.of(texts["text"].combine_chunks())
         gone = _covered(words, doc, marks, window)

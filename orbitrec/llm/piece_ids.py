@@ -12,7 +12,6 @@ it alone; so the path that remains is the library's own segmentation.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,7 @@ from orbitrec.llm.worker import WORDS, gathered, kept, map_batches, text_parts
 
 _SPACE = "▁"
 _NEVER = np.int64(2**40)
-_LETTERS_AT_ONCE = 400_000
+_LETTERS_AT_ONCE = 200_000
 # No piece has a space after another character, so texts fall apart there.
 _WORD = re.compile(r" *[^ ]+| +")
 
@@ -262,22 +261,24 @@ class PieceEncoder:
         return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    # Every part searches for the whole vocabulary, so parts are not too small.
-    return text_parts(batch, 8 << 20)
+def encode_pieces(docs: DataFrame, encoder: PieceEncoder, decoded: bool = False) -> DataFrame:
+    """``doc_id, ids`` for every row; a null or empty text has no ids.
 
-
-def encode_pieces(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
-    """``doc_id, ids`` for every row; a null or empty text has no ids."""
+    With ``decoded`` a column of that name holds the text that the ids give
+    back, as ``decode_pieces`` returns it. Both are then worked out by the same
+    Python worker, where two steps in a row would take a worker each.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder.encode(batch.column(1))
         lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-        return pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+        columns = {"doc_id": batch.column(0), "ids": lists}
+        if decoded:
+            columns["decoded"] = encoder.decode(lists)
+        return pa.RecordBatch.from_pydict(columns)
 
-    return map_batches(
-        docs.select(F.col("doc_id").cast("bigint"), F.col("text")), run, "doc_id bigint, ids array<int>", _parts
-    )
+    schema = "doc_id bigint, ids array<int>" + ", decoded string" * decoded
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text")), run, schema, text_parts)
 
 
 def decode_pieces(encoded: DataFrame, encoder: PieceEncoder) -> DataFrame:
@@ -294,4 +295,4 @@ def decode_pieces(encoded: DataFrame, encoder: PieceEncoder) -> DataFrame:
         return pa.RecordBatch.from_arrays([*batch.columns, texts], [*kept_columns, "decoded"])
 
     fields = encoded.select(kept_columns).schema
-    return map_batches(encoded.select(kept_columns), run, fields.add("decoded", "string"), _parts)
+    return map_batches(encoded.select(kept_columns), run, fields.add("decoded", "string"), text_parts)

@@ -18,7 +18,7 @@ from orbitrec.llm.language import identify_language, train_language_model, vocab
 from orbitrec.llm.neighbours import nearest_vectors
 from orbitrec.llm.packing import Capacity, pack, token_pieces
 from orbitrec.llm.phrases import remove_repeated_passages
-from orbitrec.llm.piece_ids import PieceEncoder, decode_pieces, encode_pieces
+from orbitrec.llm.piece_ids import PieceEncoder, encode_pieces
 from orbitrec.llm.secret_spans import secret_spans
 from orbitrec.llm.simhash import near_duplicates
 from orbitrec.llm.token_files import read_token_files, write_token_files
@@ -130,8 +130,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document into SentencePiece ids and check that they give it back."""
     encoder = PieceEncoder(_vocabulary("piece_bpe_32k.model"))
     docs = _table(spark, tables_dir, "documents")
-    decoded = decode_pieces(encode_pieces(docs, encoder), encoder)
-    return decoded.select(
+    return encode_pieces(docs, encoder, decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_pieces"),
         "ids",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -30,6 +31,18 @@ def kept(key: tuple, make: Callable[[], object], version: str = "") -> object:
     return store[key][1]
 
 
+def give_back() -> None:
+    """Return memory that is no longer used to the system.
+
+    Allocators keep what was freed for their own process. An executor has a
+    Python worker for every core, so what each of them holds on to adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_parts(batch: pa.RecordBatch, most_bytes: int = _TEXT_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in order, in parts of about ``most_bytes`` or one row each.
 
@@ -62,6 +75,8 @@ def map_batches(
                     out = function(part)
                     if out is not None:
                         yield out
+                    del out
+                    give_back()
 
     return df.mapInArrow(run, schema)
 

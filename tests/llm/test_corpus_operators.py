@@ -26,7 +26,7 @@ from orbitrec.llm.language import identify_language, train_language_model, vocab
 from orbitrec.llm.neighbours import nearest_vectors
 from orbitrec.llm.packing import Capacity, best_fit, pack, sequences, token_pieces
 from orbitrec.llm.phrases import _covered, _windows, remove_repeated_passages
-from orbitrec.llm.piece_ids import PieceEncoder
+from orbitrec.llm.piece_ids import PieceEncoder, decode_pieces, encode_pieces
 from orbitrec.llm.secret_spans import base62_checksum, find_secrets, mask_secrets, secret_spans
 from orbitrec.llm.simhash import near_duplicates, near_links
 from orbitrec.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -235,6 +235,17 @@ def test_sentencepiece_ids_equal_the_library_and_decode():
     assert PieceEncoder(path).decode(lists).to_pylist() == texts
 
 
+@needs_vocabularies
+def test_sentencepiece_ids_and_texts_from_one_pass_equal_those_of_two(spark):
+    rows = [(1, "a  b\u4e2d c "), (2, None), (3, ""), (3, "\n x"), (None, "again"), (5, "again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    encoder = PieceEncoder(_vocabulary("piece_bpe_32k.model"))
+    once = encode_pieces(docs, encoder, decoded=True)
+    twice = decode_pieces(encode_pieces(docs, encoder), encoder)
+    assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+    assert sorted(map(str, once.select("decoded").toPandas()["decoded"])) == sorted(t or "" for _, t in rows)
+
+
 @needs_vocabularies
 def test_token_files_give_back_documents_and_notice_damage(docs, tmp_path):
     encoder = WordEncoder(_vocabulary("byte_bpe_50k.json"))
