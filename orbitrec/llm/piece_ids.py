@@ -24,7 +24,7 @@ from orbitrec.llm.worker import WORDS, gathered, kept, map_batches, text_parts
 
 _SPACE = "▁"
 _NEVER = np.int64(2**40)
-_LETTERS_AT_ONCE = 200_000
+_LETTERS_AT_ONCE = 400_000
 # No piece has a space after another character, so texts fall apart there.
 _WORD = re.compile(r" *[^ ]+| +")
 
@@ -33,7 +33,7 @@ _WORD = re.compile(r" *[^ ]+| +")
 class Vocabulary:
     """A SentencePiece BPE vocabulary as arrays, padded with -1 beyond each piece."""
 
-    pieces: list[str]  # by id
+    spelled: pa.Array  # the bytes that each id stands for
     letters: np.ndarray  # code points of the ordinary pieces, sorted
     ids: np.ndarray
     lengths: np.ndarray
@@ -69,8 +69,11 @@ class Vocabulary:
         letters = np.full((len(order), width), -1, np.int64)
         for row, piece in enumerate(order):
             letters[row, : len(piece)] = list(map(ord, piece))
+        first = next(i for i in range(size) if model.is_byte(i))
+        spelled = [p.replace(_SPACE, " ").encode() for p in pieces]
+        spelled[first : first + 256] = [bytes([b]) for b in range(256)]
         return cls(
-            pieces,
+            pa.array(spelled, pa.binary()),
             letters,
             np.array([index[p] for p in order]),
             np.array([len(p) for p in order]),
@@ -79,7 +82,7 @@ class Vocabulary:
             np.array([p for p, _ in pairs]),
             np.array([r for _, r in pairs]),
             size,
-            next(i for i in range(size) if model.is_byte(i)),
+            first,
         )
 
     def meet(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -203,7 +206,7 @@ class PieceEncoder:
     """
 
     path: str
-    max_words: int = 300_000
+    max_words: int = 700_000
 
     def vocabulary(self) -> Vocabulary:
         return kept(("pieces", self.path), lambda: Vocabulary.load(self.path))
@@ -241,24 +244,18 @@ class PieceEncoder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of lists of ids; a null list gives an empty text."""
-        vocabulary = self.vocabulary()
-        first = vocabulary.bytes_from
         ids = pc.fill_null(ids, pa.scalar([], ids.type))
-        flat, bounds = ids.flatten(), ids.offsets.to_numpy()
-        pieces = pa.array(vocabulary.pieces).take(flat)
-        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), pieces), "")
-        spelled = np.flatnonzero((flat.to_numpy() >= first) & (flat.to_numpy() < first + 256))
-        if len(spelled):  # bytes of letters without a piece
-            out = texts.to_pylist()
-            for i in np.unique(np.searchsorted(bounds - bounds[0], spelled, "right") - 1).tolist():
-                raw = b"".join(
-                    bytes([k - first]) if first <= k < first + 256 else vocabulary.pieces[k].encode()
-                    for k in ids[i].as_py()
-                )
-                out[i] = raw.decode("utf-8", "replace")
-            texts = pa.array(out, pa.string())
-        texts = pc.replace_substring(texts, _SPACE, " ")
-        return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        bounds = ids.offsets.to_numpy()
+        spelled = self.vocabulary().spelled.take(ids.flatten())
+        # Laid end to end, the pieces are the texts already: only the offsets change.
+        _, offsets, letters = spelled.buffers()
+        ends = np.frombuffer(offsets, np.int32)[bounds - bounds[0]]
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), letters])
+        texts = pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no letter
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 def encode_pieces(docs: DataFrame, encoder: PieceEncoder, decoded: bool = False) -> DataFrame:
