@@ -15,7 +15,7 @@ from orbitrec.sources.tables import read_table
 
 def usage_text_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Malformed lines counted per export file and reason."""
-    return text.validation_report(text.parse_lines(read_table(spark, tables, "usage_lines")))
+    return text.validation_report(text.parse_lines(read_table(spark, tables, "usage_lines", text.LINES_SCHEMA)))
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -23,7 +23,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str, strict: boo
 
     ``parsed/`` holds ``(file_name, line_no, user_id, app_id)`` of the valid
     lines, ``quarantine/`` every malformed line with its reason and
-    ``interactions/`` the ``(user_id, item_id)`` table; all are replaced.
+    ``interactions/`` the ``(user_id, app_id)`` table; all are replaced.
     ``strict`` fails the job when any line is malformed. Returns the parsed
     rows read back.
     """
@@ -45,7 +45,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str, strict: boo
 def usage_text_ingest(spark: SparkSession, tables: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Parse the raw usage lines, quarantine malformed ones, write the interactions."""
     out = output or new_run_folder(spark, "ingest")
-    return ingest_lines(spark, read_table(spark, tables, "usage_lines"), out, strict)
+    return ingest_lines(spark, read_table(spark, tables, "usage_lines", text.LINES_SCHEMA), out, strict)
 
 
 # Expected-result SQL over the input tables: what each job above returns,

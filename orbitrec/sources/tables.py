@@ -19,9 +19,13 @@ INTERACTIONS_SCHEMA = T.StructType(
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``.
+
+    With a ``schema`` no file is opened to find out the columns.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def usage_interactions(app_usage: DataFrame) -> DataFrame:

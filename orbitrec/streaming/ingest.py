@@ -10,9 +10,10 @@ restarted query neither loses nor repeats a line.
   so a batch replayed after a failure replaces its own output instead of
   adding a second copy.
 * ``start_support_counts`` keeps running per-user and per-app row counts in
-  the state store (a streaming aggregation, combined map-side) and emits each
-  micro-batch's changed counts; the latest emitted count of a key is its
-  running total.
+  the state store (a streaming aggregation, combined map-side) and stores each
+  micro-batch's changed counts. Every few batches these are merged into one
+  table of totals, so that what is stored follows the number of keys, not the
+  number of batches.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orbitrec.sources import text
 
+_COUNTS_SCHEMA = "side string, id bigint, n_rows bigint"
+# Part of the stored layout: a restarted query must go on with the same number.
+_BATCHES_PER_MERGE = 8
+
 
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``(file_name, line_no, line)`` rows from Parquet files under ``source``."""
@@ -83,6 +88,28 @@ def support_counts(lines: DataFrame) -> DataFrame:
     return keys.groupBy("side", "id").agg(F.count("*").alias("n_rows"))
 
 
+def _latest_counts(stored: DataFrame) -> DataFrame:
+    """The running total of each key: counts only grow, so it is the largest one stored."""
+    return stored.groupBy("side", "id").agg(F.max("n_rows").alias("n_rows"))
+
+
+def _store_counts(changed: DataFrame, batch_id: int, folder: str) -> None:
+    """Store a micro-batch's changed counts, and merge them with the totals when it is time.
+
+    A batch takes the place of one that the last merge already covers, and totals
+    are written to two folders in turn. So whatever is being replaced is also
+    stored elsewhere, and a batch repeated after a failure gives the same result.
+    """
+    merge, place = divmod(batch_id, _BATCHES_PER_MERGE)
+    changed.write.mode("overwrite").parquet(f"{folder}/changes_{place}")
+    if place == _BATCHES_PER_MERGE - 1:
+        parts = [f"{folder}/changes_{i}" for i in range(_BATCHES_PER_MERGE)]
+        if merge:
+            parts.append(f"{folder}/totals_{(merge - 1) % 2}")
+        stored = changed.sparkSession.read.schema(_COUNTS_SCHEMA).parquet(*parts)
+        _latest_counts(stored).write.mode("overwrite").parquet(f"{folder}/totals_{merge % 2}")
+
+
 def start_support_counts(
     spark: SparkSession,
     source: str,
@@ -91,10 +118,10 @@ def start_support_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the running-count query, emitting changed counts per micro-batch."""
+    """Start the running-count query, which keeps its counts under ``output/counts``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{output}/counts", batch_id)
+        _store_counts(batch, batch_id, f"{output}/counts")
 
     counts = support_counts(read_line_stream(spark, source, max_files_per_trigger))
     writer = counts.writeStream.outputMode("update").foreachBatch(per_batch)
@@ -105,7 +132,5 @@ def start_support_counts(
 
 def read_support_counts(spark: SparkSession, output: str, min_count: int = 10) -> DataFrame:
     """Latest running count per ``(side, id)`` and whether it meets ``min_count``."""
-    schema = "side string, id bigint, n_rows bigint, batch_id bigint"
-    emitted = spark.read.schema(schema).parquet(f"{output}/counts")
-    latest = emitted.groupBy("side", "id").agg(F.max_by("n_rows", "batch_id").alias("n_rows"))
-    return latest.select("side", "id", "n_rows", (F.col("n_rows") >= min_count).alias("qualifies"))
+    stored = spark.read.schema(_COUNTS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{output}/counts")
+    return _latest_counts(stored).select("side", "id", "n_rows", (F.col("n_rows") >= min_count).alias("qualifies"))

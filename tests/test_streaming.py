@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from orbitrec.plans import ingest_jobs
 from orbitrec.sources.tables import read_table
 from orbitrec.streaming import ingest
@@ -37,3 +39,55 @@ def test_stream_restart_counts_each_line_once(spark, data_dir):
     got = {(r["side"], r["id"]): (r["n_rows"], r["qualifies"]) for r in streamed.collect()}
     exp = {(r["side"], r["id"]): (r["n_rows"], r["n_rows"] >= 10) for r in expected.collect()}
     assert got == exp
+
+
+# Made-up export lines, each malformed in its own way but the first and the last.
+LINES = [
+    ("t|7|-1|x", None),
+    ("", "empty"),
+    ("t|7", "too_few_fields"),
+    ("t| 7|3", "bad_user"),
+    ("t|7|3\r", "bad_app"),
+    ("t|7|9223372036854775808", "bad_app"),
+    ("t|+8|03", None),
+]
+
+
+def _lines(spark):
+    rows = [("export", i, line) for i, (line, _) in enumerate(LINES)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+def test_malformed_lines_go_to_both_quarantines(spark, tmp_path):
+    expected = [("export", i, line, reason) for i, (line, reason) in enumerate(LINES) if reason]
+    parsed = [("export", 0, 7, -1), ("export", 6, 8, 3)]
+    assert _rows(ingest_jobs.ingest_lines(spark, _lines(spark), f"{tmp_path}/batch")) == parsed
+    assert _rows(spark.read.parquet(f"{tmp_path}/batch/quarantine")) == expected
+
+    _lines(spark).write.parquet(f"{tmp_path}/arrivals")
+    out = f"{tmp_path}/stream"
+    ingest.start_line_ingest(spark, f"{tmp_path}/arrivals", out, f"{tmp_path}/progress").awaitTermination()
+    assert _rows(ingest.read_ingested(spark, out)) == parsed
+    assert _rows(ingest.read_quarantined(spark, out)) == expected
+
+
+def test_strict_ingestion_fails_and_keeps_earlier_output(spark, tmp_path):
+    good = _lines(spark).where("line_no in (0, 6)")
+    ingest_jobs.ingest_lines(spark, good, f"{tmp_path}/out", strict=True)
+    with pytest.raises(ValueError, match="malformed usage line export:"):
+        ingest_jobs.ingest_lines(spark, _lines(spark), f"{tmp_path}/out", strict=True)
+    assert spark.read.parquet(f"{tmp_path}/out/interactions").count() == 2
+
+
+def test_stored_counts_follow_the_keys_not_the_batches(spark, tmp_path):
+    source, out, progress = f"{tmp_path}/arrivals", f"{tmp_path}/out", f"{tmp_path}/progress"
+    stored = []
+    for arrivals in (11, 15):  # the query stops in between, before and after a merge
+        rows = spark.range(arrivals * 4).selectExpr("'f' as file_name", "id as line_no", "concat('t|', id % 4, '|5') as line")
+        rows.repartitionByRange(arrivals, "line_no").write.mode("append").parquet(source)
+        ingest.start_support_counts(spark, source, out, progress, max_files_per_trigger=1).awaitTermination()
+        stored.append(spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/counts").count())
+    counts = {(r["side"], r["id"]): r["n_rows"] for r in ingest.read_support_counts(spark, out).collect()}
+    assert counts == {("app", 5): 4 * 26} | {("user", u): 26 for u in range(4)}
+    # Five keys: at most eight batches of changes and two tables of totals.
+    assert max(stored) <= 5 * 10
