@@ -228,6 +228,21 @@ def test_experiment_goes_on_without_repeating_finished_folds(spark, data_dir, mo
     assert one.n_folds == 1 and one.sd_score is None
 
 
+def test_steps_are_planned_once_and_leave_settings_alone(spark, clusters, monkeypatch):
+    from orbitrec.plans import trainer
+
+    names, seen, step = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"), [], trainer.train_step
+
+    def watched(work, *args):
+        seen.append((work.sparkSession.conf.get(names[0]), [spark.conf.get(n) for n in names]))
+        return step(work, *args)
+
+    before = [spark.conf.get(n) for n in names]
+    monkeypatch.setattr(trainer, "train_step", watched)
+    fit(spark, clusters[0], replace(SETTINGS, epochs=1, steps_per_epoch=2))
+    assert seen == [("false", before)] * 2
+
+
 def test_new_users_fit_their_own_usage(spark, data_dir):
     """Only unknown users get a vector, whatever the partitioning, with far less loss than an initial one."""
     from orbitrec.operators.evaluate import pair_losses, train_loss
