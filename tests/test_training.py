@@ -4,6 +4,7 @@ stopped after an epoch and resumed equals one that never stopped."""
 from __future__ import annotations
 
 import tempfile
+import threading
 from dataclasses import replace
 
 import pytest
@@ -228,6 +229,28 @@ def test_experiment_goes_on_without_repeating_finished_folds(spark, data_dir, mo
     assert one.n_folds == 1 and one.sd_score is None
 
 
+def test_folds_run_side_by_side(spark, monkeypatch):
+    """Every fold has begun before any goes on, and each gets its own row."""
+    from orbitrec.plans import training_jobs
+
+    # Made-up usage lines: 40 users with 12 of 30 apps each.
+    tables, begun = tempfile.mkdtemp(prefix="lines-"), threading.Barrier(2, timeout=60)
+    lines = spark.range(480).selectExpr(
+        "'a.txt' AS file_name", "id AS line_no", "concat('t|', id % 40, '|', (id % 40 + id div 40 * 7) % 30) AS line"
+    )
+    lines.coalesce(1).write.parquet(f"{tables}/usage_lines.parquet")
+    train_model = training_jobs.train_model
+
+    def together(*args, **kwargs):
+        begun.wait()
+        return train_model(*args, **kwargs)
+
+    monkeypatch.setattr(training_jobs, "train_model", together)
+    short = replace(SETTINGS, epochs=1, steps_per_epoch=1)
+    rows = training_jobs.metric_experiment_job(spark, tables, 2, short, tempfile.mkdtemp(prefix="folds-")).collect()
+    assert [r["fold"] for r in rows] == [0, 1] and all(0 < r["holdout_score"] <= 1 for r in rows)
+
+
 def test_steps_are_planned_once_and_leave_settings_alone(spark, clusters, monkeypatch):
     from orbitrec.plans import trainer
 
