@@ -9,8 +9,11 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from functools import reduce
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitrec.functions.randomness import u01
@@ -243,3 +246,32 @@ def test_support_filter_with_a_hot_user_and_pair(spark):
     assert kept.count() == 4012
     report = P.support_report(P.pair_counts(rows)).first()
     assert (report.n_users, report.n_items, report.n_rows_before, report.n_rows_after) == (2, 1, 5012, 4012)
+
+
+def test_near_ties_are_ranked_by_exact_distance(spark):
+    """Distances that differ in the last digits, and many equal ones, count as they are."""
+    rng = np.random.default_rng(7)
+    base = rng.normal(0.3, 0.2, (40, 3))
+    vectors = np.concatenate([base, base, np.nextafter(base, 1), base + 1e-9, np.nextafter(base, 0)])
+    items = factors_df(spark, [(i, tuple(v)) for i, v in enumerate(vectors.tolist())])
+    users = factors_df(spark, [(1, (0.25, 0.5, 0.1)), (2, (1e3, 0.0, 0.0))])
+    for n_used in (2, 30):  # few probes are counted one by one, many by sorting
+        used = {1: range(n_used), 2: range(10, 10 + n_used)}
+        inter = pairs_df(spark, [(u, i) for u, ids in used.items() for i in ids])
+        for r in E.train_pair_losses(inter, users, items, 3).collect():
+            w = {1: (0.25, 0.5, 0.1), 2: (1e3, 0.0, 0.0)}[r["user_id"]]
+            d = [(w[0] - x) ** 2 + (w[1] - y) ** 2 + (w[2] - z) ** 2 for x, y, z in vectors.tolist()]
+            others = [d[i] for i in range(len(d)) if i not in used[r["user_id"]]]
+            assert r["rank"] == sum(o <= d[r["item_id"]] for o in others)
+            assert r["max_gap"] == max(0.0, d[r["item_id"]] - min(others))
+
+
+def test_ranking_keeps_the_catalogue_out_of_the_driver(spark, plane, monkeypatch):
+    users, items = plane
+    holdout = spark.createDataFrame([(1, [10], [12])], "user_id bigint, train_items array<bigint>, test_items array<bigint>")
+
+    def fail(*_):
+        raise AssertionError("a whole table went to the driver")
+
+    monkeypatch.setattr(type(items), "toPandas", fail)
+    assert [r["rank"] for r in E.holdout_ranks(holdout, users, items, 2).collect()] == [2]
