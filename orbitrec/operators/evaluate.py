@@ -24,12 +24,17 @@ from orbitrec.functions.vectors import sq_dist
 from orbitrec.operators.ranking import DEFAULT_MAX_BROADCAST_BYTES, closer_counts, nearest_items
 
 
+def _model(df: DataFrame) -> list[str]:
+    """The key that tells models apart, where a table holds several."""
+    return ["model"] if "model" in df.columns else []
+
+
 def _user_vectors(users: DataFrame) -> DataFrame:
-    return users.select(F.col("id").alias("user_id"), F.col("features").alias("w"))
+    return users.select(*_model(users), F.col("id").alias("user_id"), F.col("features").alias("w"))
 
 
 def _item_vectors(items: DataFrame) -> DataFrame:
-    return items.select(F.col("id").alias("item_id"), F.col("features").alias("h"))
+    return items.select(*_model(items), F.col("id").alias("item_id"), F.col("features").alias("h"))
 
 
 def _probe_queries(probes: DataFrame, exclude: DataFrame, users: DataFrame) -> DataFrame:
@@ -39,13 +44,15 @@ def _probe_queries(probes: DataFrame, exclude: DataFrame, users: DataFrame) -> D
     exclude)``. A user's probe list holds distinct items, so it is bounded by
     the catalogue size.
     """
-    grouped = probes.groupBy("user_id").agg(
+    model = _model(probes)
+    grouped = probes.groupBy(*model, "user_id").agg(
         F.collect_list(F.struct(F.col("item_id"), F.col("d"), F.col("n"))).alias("_p")
     )
     return (
         grouped.join(exclude, "user_id", "inner")
-        .join(_user_vectors(users), "user_id", "inner")
+        .join(_user_vectors(users), [*model, "user_id"], "inner")
         .select(
+            *model,
             "user_id",
             "w",
             "exclude",
@@ -63,7 +70,7 @@ def pair_distances(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: i
     """
     return (
         pairs.join(_user_vectors(users), "user_id", "inner")
-        .join(_item_vectors(items), "item_id", "inner")
+        .join(_item_vectors(items), [*_model(items), "item_id"], "inner")
         .withColumn("sq_dist", sq_dist("w", "h", rank))
         .drop("w", "h")
     )
@@ -144,10 +151,12 @@ def holdout_ranks(
         "user_id",
         F.array_distinct(F.concat(F.col("train_items"), F.col("test_items"))).alias("exclude"),
     )
-    queries = _probe_queries(with_d.select("user_id", "item_id", "d", F.col("n_entries").alias("n")), exclude, users)
+    model = _model(users)
+    probes = with_d.select(*model, "user_id", "item_id", "d", F.col("n_entries").alias("n"))
+    queries = _probe_queries(probes, exclude, users)
     counts = closer_counts(queries, items, rank, max_broadcast_bytes)
     return counts.select(
-        "user_id", "item_id", F.col("weight").alias("n_entries"), F.col("n_closer").cast("bigint").alias("rank")
+        *model, "user_id", "item_id", F.col("weight").alias("n_entries"), F.col("n_closer").cast("bigint").alias("rank")
     )
 
 
@@ -189,15 +198,15 @@ def popularity_ranks(holdout: DataFrame, users: DataFrame, items: DataFrame) ->
 def holdout_scores(ranks: DataFrame) -> DataFrame:
     """Per user: ranked entries (repeats counted) and the mean discounted gain."""
     gain = F.col("n_entries") / F.log2(F.col("rank") + F.lit(2))
-    return ranks.groupBy("user_id").agg(
+    return ranks.groupBy(*_model(ranks), "user_id").agg(
         F.sum("n_entries").cast("bigint").alias("n_items"),
         (F.sum(gain) / F.sum("n_entries")).alias("score"),
     )
 
 
 def holdout_summary(scores: DataFrame) -> DataFrame:
-    """One row: scored users, ranked entries and the mean user score."""
-    return scores.agg(
+    """One row, or one for each model: scored users, ranked entries and the mean user score."""
+    return scores.groupBy(*_model(scores)).agg(
         F.count("*").cast("bigint").alias("n_users"),
         F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("n_entries"),
         F.avg("score").alias("holdout_score"),
@@ -211,7 +220,11 @@ def evaluate(
     rank: int,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Holdout score of a model: ``(n_users, n_entries, holdout_score)``."""
+    """Holdout score of a model: ``(n_users, n_entries, holdout_score)``.
+
+    Factor tables with a ``model`` column hold several models. They are scored in
+    one pass, with a row for each model that has a scored user.
+    """
     return holdout_summary(holdout_scores(holdout_ranks(holdout, users, items, rank, max_broadcast_bytes)))
 
 

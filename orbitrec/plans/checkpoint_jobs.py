@@ -61,15 +61,21 @@ def checkpoint_selection_job(spark: SparkSession, tables: str, folder: str | Non
     complete = checkpoint_inventory(spark, tables).where("is_complete").collect()
     holdout = read_table(spark, tables, "holdout_sets")
 
-    def factors(checkpoint_id: int, table: str, id_column: str) -> DataFrame:
-        stored = read_table(spark, tables, table).where(F.col("checkpoint_id") == checkpoint_id)
-        return valid_factors(stored.select(F.col(id_column).alias("id"), "features", "grad_sq_sum"), RANK)
-
-    def sides(checkpoint_id: int) -> tuple[DataFrame, DataFrame]:
-        return factors(checkpoint_id, "checkpoint_users", "user_id"), factors(checkpoint_id, "checkpoint_apps", "app_id")
-
-    # One pass for each checkpoint, as each has a catalogue of its own.
-    scored = [(c, E.evaluate(holdout, *sides(c["checkpoint_id"]), RANK).first()) for c in complete]
+    def sides(*checkpoint_ids: int) -> list[DataFrame]:
+        return [
+            valid_factors(
+                read_table(spark, tables, table).where(F.col("checkpoint_id").isin(*checkpoint_ids)).select(
+                    F.col("checkpoint_id").alias("model"), F.col(id_column).alias("id"), "features", "grad_sq_sum"
+                ),
+                RANK,
+            )
+            for table, id_column in (("checkpoint_users", "user_id"), ("checkpoint_apps", "app_id"))
+        ]
+
+    # All checkpoints in one pass, each with a catalogue of its own.
+    scores = {s["model"]: s for s in E.evaluate(holdout, *sides(*(c["checkpoint_id"] for c in complete)), RANK).collect()}
+    unscored = {"n_users": 0, "n_entries": 0, "holdout_score": None}
+    scored = [(c, scores.get(c["checkpoint_id"], unscored)) for c in complete]
     chosen = set()
     for run in {c["run_name"] for c in complete}:
         of_run = [(c, s["holdout_score"]) for c, s in scored if c["run_name"] == run and s["holdout_score"] is not None]
@@ -87,7 +93,8 @@ def checkpoint_selection_job(spark: SparkSession, tables: str, folder: str | Non
                 "steps_done": F.lit(c["steps_done"]).cast("bigint"),
                 "saved_at": F.lit(c["saved_at"]),
             })
-            storage.save_model(*sides(c["checkpoint_id"]), row, f"{out}/{c['checkpoint_id']}")
+            users, apps = (side.drop("model") for side in sides(c["checkpoint_id"]))
+            storage.save_model(users, apps, row, f"{out}/{c['checkpoint_id']}")
     return spark.createDataFrame(
         [
             (c["checkpoint_id"], c["run_name"], c["epoch"], s["n_users"], s["n_entries"], s["holdout_score"],

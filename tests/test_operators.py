@@ -275,3 +275,18 @@ def test_ranking_keeps_the_catalogue_out_of_the_driver(spark, plane, monkeypatch
 
     monkeypatch.setattr(type(items), "toPandas", fail)
     assert [r["rank"] for r in E.holdout_ranks(holdout, users, items, 2).collect()] == [2]
+
+
+def test_several_models_are_scored_in_one_pass(spark, plane):
+    """Each model has its own vectors and catalogue; one without items has no score."""
+    users, items = plane
+    holdout = spark.createDataFrame([(1, [10], [12]), (2, [12, 13], [10, 14])],
+                                    "user_id bigint, train_items array<bigint>, test_items array<bigint>")
+    models = {5: (users, items), 6: (users.where("id = 1"), items.where("id != 14")), 7: (users, items.where("id < 0"))}
+    both = [
+        reduce(DataFrame.unionByName, (sides[k].withColumn("model", F.lit(m).cast("bigint")) for m, sides in models.items()))
+        for k in (0, 1)
+    ]
+    for size in (E.DEFAULT_MAX_BROADCAST_BYTES, 24):
+        found = {r["model"]: r["holdout_score"] for r in E.evaluate(holdout, *both, 2, size).collect()}
+        assert found == {m: E.evaluate(holdout, *models[m], 2).first()["holdout_score"] for m in (5, 6)}
