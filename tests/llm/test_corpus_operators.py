@@ -208,6 +208,22 @@ def test_word_encoder_equals_whole_texts(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
 
 
+@needs_vocabularies
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_marks_and_lines_are_cut_from_words_as_in_the_library(name, monkeypatch):
+    from tokenizers import Tokenizer
+
+    # The lower-case form of the third text's last letter ends with an accent, which joins the comma.
+    texts = ["a red, red! red;\nred***", "it's.\n\nred\n red", "b AL\u0130, red", "x red\n" + "red\n" * 3000]
+    encoded, encode = [], WordEncoder._encode
+    monkeypatch.setattr(WordEncoder, "_encode", lambda self, new: encoded.extend(new) or encode(self, new))
+    whole = Tokenizer.from_file(_vocabulary(name))
+    for text in texts:
+        ids, _ = WordEncoder(_vocabulary(name)).encode(pa.array([text]))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(encoded) == len(set(encoded)) and not {" red,", " red!", " red;\nred***"} & set(encoded)
+
+
 @needs_vocabularies
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_special_tokens_as_in_the_library(name):
