@@ -28,6 +28,7 @@ _START = "▁"  # how the vocabulary marks the beginning of a word
 _LONGEST = 40  # letters segmented as one; a longer run of letters is scored in such parts
 _SCALE = 16.0  # per letter, so that products stay within floating-point range
 _WORDS_AT_ONCE = 5_000
+_LETTER = 1 << 21  # more than any letter's code point
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -40,7 +41,34 @@ def vocabulary_pieces(model_file: str) -> list[str]:
 
 
 def _parts(word: str) -> list[str]:
-    return [r[i : i + _LONGEST] for r in _LETTERS.findall(word.lower()) for i in range(0, len(r), _LONGEST)]
+    word = word.lower()
+    runs = (word,) if word.isalpha() else _LETTERS.findall(word)
+    return [r[i : i + _LONGEST] for r in runs for i in range(0, len(r), _LONGEST)]
+
+
+class _Prefixes:
+    """The beginnings of all pieces, each found from the one that is a letter shorter.
+
+    Number 0 is the empty beginning. ``piece`` has the number of the piece that a
+    beginning is, or -1.
+    """
+
+    def __init__(self, pieces: list[str]) -> None:
+        found: dict[int, int] = {}
+        ends = {}
+        for number, piece in enumerate(pieces, 1):
+            at = 0
+            for letter in piece:
+                at = found.setdefault(at * _LETTER + ord(letter), len(found) + 1)
+            ends[at] = number
+        self._longer = pd.Index(np.fromiter(found, np.int64, len(found)))
+        self.piece = np.full(len(found) + 1, -1)
+        self.piece[list(ends)] = list(ends.values())
+        self.word_start = found.get(ord(_START), -1)
+
+    def longer(self, prefixes: np.ndarray | int, letters: np.ndarray) -> np.ndarray:
+        """Each beginning with one more letter, or 0 if no piece begins so."""
+        return self._longer.get_indexer(prefixes * _LETTER + letters) + 1
 
 
 @dataclass
@@ -51,25 +79,33 @@ class _Lattice:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, words: list[str], index: dict[str, int], longest: int) -> _Lattice:
-        rows: list[tuple[int, int, int, int]] = []
-        get = index.get
-        for w, word in enumerate(words):
-            n = len(word)
-            for i in range(n):
-                text = word if i else _START + word
-                extra = not i
-                for j in range(i + 1, min(n, i + longest) + 1):
-                    piece = get(text[i : j + extra])
-                    if piece is not None:
-                        rows.append((j, w, i, piece))
-                    elif j == i + 1:  # a letter by itself is always possible
-                        rows.append((j, w, i, get(word[i], 0)))
-        table = np.array(rows, np.int32).reshape(-1, 4)
-        table = table[np.lexsort((table[:, 1], table[:, 0]))]
+    def of(cls, words: list[str], prefixes: _Prefixes) -> _Lattice:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        cuts = np.searchsorted(table[:, 0], np.arange(1, lengths.max(initial=0) + 2))
-        edges = [tuple(table[a:b, 1:].T) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        word = np.repeat(np.arange(len(words)), lengths)
+        start = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        # From every letter on, all beginnings of pieces grow together, a letter at a time.
+        at, size, rows = np.arange(len(letters)), 0, []
+        prefix = np.where(start == 0, prefixes.word_start, 0)
+        while len(at):
+            prefix = prefixes.longer(prefix, letters[at + size])
+            piece = prefixes.piece[prefix]
+            size += 1
+            if size == 1:  # a letter by itself is always possible
+                alone = np.flatnonzero(piece < 0)
+                piece[alone] = np.maximum(prefixes.piece[prefixes.longer(0, letters[alone])], 0)
+            some = np.flatnonzero(piece >= 0)
+            of = at[some]
+            rows.append((((start[of] + size) * len(words) + word[of]) * _LONGEST + start[of]) << 32 | piece[some])
+            more = np.flatnonzero((prefix > 0) & (start[at] + size < lengths[word[at]]))
+            at, prefix = at[more], prefix[more]
+        # One number for each edge, so that sorting puts them by end, word and start.
+        table = np.sort(np.concatenate([np.empty(0, np.int64), *rows]))
+        place, piece = table >> 32, table & (2**32 - 1)
+        place, start = np.divmod(place, _LONGEST)
+        end, word = np.divmod(place, max(1, len(words)))
+        cuts = np.searchsorted(end, np.arange(1, lengths.max(initial=0) + 2))
+        edges = [(word[a:b], start[a:b], piece[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return cls(edges, lengths)
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
@@ -108,14 +144,13 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word by language, and its number of letters last."""
-        index = kept(("language pieces",), lambda: {p: i for i, p in enumerate(self.pieces, 1)}, self.name)
-        longest = kept(("longest piece",), lambda: max(map(len, self.pieces), default=1), self.name)
+        prefixes = kept(("language pieces",), lambda: _Prefixes(self.pieces), self.name)
         out = np.zeros((len(words), len(self.languages) + 1), np.float32)
         for i in range(0, len(words), _WORDS_AT_ONCE):
             parts = [(k, p) for k, w in enumerate(words[i : i + _WORDS_AT_ONCE], i) for p in _parts(w)]
             if parts:
                 of, text = np.array([k for k, _ in parts]), {p: None for _, p in parts}
-                lattice = _Lattice.of(list(text), index, longest)
+                lattice = _Lattice.of(list(text), prefixes)
                 whole = lattice.forward(self.weights)[lattice.lengths, np.arange(len(text))]
                 logs = np.log(whole) - lattice.lengths[:, None] * np.log(_SCALE)
                 place = dict(zip(text, range(len(text)), strict=True))
@@ -166,11 +201,11 @@ def train_language_model(
                     counts[part] = np.zeros(len(languages))
                 counts[part][languages.index(lang)] += 1
         words = list(counts)
-        index = {p: i for i, p in enumerate(pieces, 1)}
+        prefixes = _Prefixes(pieces)
         scale = np.array([_SCALE, *(_SCALE ** len(p.removeprefix(_START)) for p in pieces)])[:, None]
         share = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
         lattices = [
-            (_Lattice.of(words[i : i + _WORDS_AT_ONCE], index, max(map(len, pieces), default=1)), i)
+            (_Lattice.of(words[i : i + _WORDS_AT_ONCE], prefixes), i)
             for i in range(0, len(words), _WORDS_AT_ONCE)
         ]
         for _ in range(rounds):

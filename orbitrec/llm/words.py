@@ -29,7 +29,8 @@ class Words:
         """A null text has no words."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = lists.flatten().dictionary_encode()
-        values, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        values = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist()
+        codes = coded.indices.to_numpy().astype(np.int64)
         starts = lists.offsets.to_numpy().astype(np.int64)
         real = codes != (values.index("") if "" in values else -1)
         kept = np.append(0, np.cumsum(real))

@@ -9,6 +9,7 @@ import bisect
 import os
 import random
 import re
+import sys
 import tracemalloc
 from collections import Counter
 
@@ -22,7 +23,7 @@ from orbitrec.llm.chat import maximal_conversations, render_chat
 from orbitrec.llm.components import connected_components
 from orbitrec.llm.fingerprints import likeness, with_fingerprint, with_next
 from orbitrec.llm.id_ranges import range_number, range_starts
-from orbitrec.llm.language import identify_language, train_language_model, vocabulary_pieces
+from orbitrec.llm.language import LanguageModel, identify_language, train_language_model, vocabulary_pieces
 from orbitrec.llm.neighbours import nearest_vectors
 from orbitrec.llm.packing import Capacity, best_fit, pack, sequences, token_pieces
 from orbitrec.llm.phrases import _covered, _windows, remove_repeated_passages
@@ -293,6 +294,34 @@ def test_language_model_on_held_out_texts(spark, data_dir):
     assert {(r.lang_pred, r.score) for r in identify_language(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_language_scores_add_up_all_ways_to_cut_a_word():
+    pieces = ["a", "ab", "b", "ba", "bab", "\u2581a", "\u2581ab"]
+    model = LanguageModel(["x", "y"], pieces, np.random.default_rng(3).random((len(pieces) + 1, 2)))
+
+    def total(word, start):
+        if start == len(word):
+            return np.ones(2)
+        ways = np.zeros(2)
+        for end in range(start + 1, len(word) + 1):
+            piece = ("" if start else "\u2581") + word[start:end]
+            if piece not in pieces and end == start + 1:
+                piece = word[start]
+            if piece in pieces or end == start + 1:
+                number = pieces.index(piece) + 1 if piece in pieces else 0
+                ways = ways + model.weights[number] * total(word, end)
+        return ways
+
+    rng = random.Random(10)
+    words = list({"".join(rng.choice("abc") for _ in range(rng.randint(1, 9))) for _ in range(3000)})
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    scores = model.word_scores(words)
+    sys.setprofile(None)
+    assert sum(calls.values()) < 30 * len(words)  # the pieces of all words are looked up together
+    expected = [np.log(total(w, 0)) - len(w) * np.log(16) for w in words]
+    assert np.allclose(scores, np.column_stack([expected, [len(w) for w in words]]), rtol=1e-5)
+
+
 def test_fingerprints_estimate_likeness(docs):
     rows = with_next(with_fingerprint(docs.select("doc_id", "text"), "text", "own"), {"after": "doc_id", "near": "own"})
     found = {r.doc_id: r for r in rows.select("doc_id", "after", likeness("own", "near").alias("like")).collect()}
